@@ -16,7 +16,7 @@ def _from_parts(text: Column, pattern: str) -> Column:
     year = F.regexp_extract(text, pattern, 1)
     month = F.lpad(F.regexp_extract(text, pattern, 2), 2, "0")
     day = F.lpad(F.regexp_extract(text, pattern, 3), 2, "0")
-    return F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
 
 
 def parse_export_date(text: Column | str) -> Column:

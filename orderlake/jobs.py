@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import session as sess
 from orderlake.layouts import DETAIL_FAMILY, ORDERS_CURRENT, ORDERS_LEGACY, SUMMARY_FAMILY
 from orderlake.operators import feedback as fb
-from orderlake.plans import ledger, orders, ratings, store
+from orderlake.plans import estimates, ledger, orders, ratings, reports, store
 from orderlake.sinks import write_table
 from orderlake.sources import feedback as feedback_src
 from orderlake.sources import lines as line_src
@@ -292,3 +292,94 @@ def complaint_rate_by_product_type(spark: SparkSession, data_dir: str) -> DataFr
     return ratings.complaint_rate_by_product_type(all_orders(spark, data_dir), clean_complaints(spark, data_dir))
 
 
+
+
+# --- audits and profiles ------------------------------------------------------
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.accepted_order_lines(read(spark, data_dir, "order_files"))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    order_files = read(spark, data_dir, "order_files")
+    loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"))
+    return reports.load_audit(orders.order_lines(order_files), loaded)
+
+
+def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_load_audit(read(spark, data_dir, "ledger_files"))
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_order_lines(_accepted(spark, data_dir))
+
+
+def duplicate_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_order_deliveries(_accepted(spark, data_dir))
+
+
+def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.order_change_log(_accepted(spark, data_dir))
+
+
+def pair_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.pair_first_seen(_accepted(spark, data_dir))
+
+
+def product_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_type_variants(all_orders(spark, data_dir).select("product_type"),
+                                         clean_complaints(spark, data_dir).select("complaint_product"))
+
+
+def quoted_comma_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quoted_comma_lines(read(spark, data_dir, "order_files"))
+
+
+def survey_score_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.survey_score_values(read_satisfaction(spark, data_dir))
+
+
+def subscriptions_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.subscriptions_by_status(_ledger_family(spark, data_dir, DETAIL_FAMILY))
+
+
+def manager_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.manager_portfolio(_ledger_family(spark, data_dir, SUMMARY_FAMILY))
+
+
+def orders_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orders_per_company(all_orders(spark, data_dir))
+
+
+# --- incremental load ---------------------------------------------------------
+
+DEFAULT_CUTOFF = "2022-10-01 00:00:00"
+
+
+def incremental_order_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Build the order family from lines delivered before ``cutoff`` once,
+    then merge only the later lines into it as a new table version."""
+    order_files = read(spark, data_dir, "order_files")
+    when = F.lit(cutoff).cast("timestamp_ntz")
+    inputs = _inputs(data_dir, "order_files", "store_cells")
+    existing = write_table(
+        orders.load_orders(order_files.where(F.col("delivered_at") < when), read(spark, data_dir, "store_cells")),
+        sess.new_table_path(spark, "order_family"), inputs)
+    batch = orders.accepted_order_lines(order_files.where(F.col("delivered_at") >= when))
+    merged = write_table(orders.upsert_orders(existing, batch), sess.new_table_path(spark, "order_family"),
+                         inputs)
+    return orders.order_family(merged)
+
+
+# --- estimates ----------------------------------------------------------------
+
+def approx_distinct_companies_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.distinct_companies_by_type(all_orders(spark, data_dir))
+
+
+def approx_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.pair_count(all_orders(spark, data_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.rating_quantiles(adjusted_ratings_plan(spark, data_dir))
