@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import session as sess
 from orderlake.layouts import DETAIL_FAMILY, ORDERS_CURRENT, ORDERS_LEGACY, SUMMARY_FAMILY
 from orderlake.operators import feedback as fb
-from orderlake.plans import estimates, ledger, orders, ratings, reports, store
+from orderlake.plans import estimates, ledger, orders, ratings, recommend, reports, store
 from orderlake.sinks import write_table
 from orderlake.sources import feedback as feedback_src
 from orderlake.sources import lines as line_src
@@ -383,3 +383,53 @@ def approx_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.rating_quantiles(adjusted_ratings_plan(spark, data_dir))
+
+
+# --- recommendations ----------------------------------------------------------
+
+def _numbered(spark: SparkSession, data_dir: str, rated: DataFrame):
+    """Number companies and product types once; the mappings are written as tables."""
+    inputs = _inputs(data_dir, *INPUT_TABLES)
+    company_ids = write_table(recommend.dense_ids(rated, "company", "company_id"),
+                              sess.new_table_path(spark, "company_ids"), inputs)
+    type_ids = write_table(recommend.dense_ids(rated, "product_type", "type_id"),
+                           sess.new_table_path(spark, "product_type_ids"), inputs)
+    return company_ids, type_ids
+
+
+def _model(spark: SparkSession, data_dir: str):
+    rated = adjusted_ratings(spark, data_dir)
+    company_ids, type_ids = _numbered(spark, data_dir, rated)
+    training = recommend.training_set(rated, company_ids, type_ids).checkpoint()
+    return recommend.fit(training), training, company_ids, type_ids
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = recommend.TOP_N) -> DataFrame:
+    """Top-n unordered product types per company; writes the recommendations table."""
+    model, training, company_ids, type_ids = _model(spark, data_dir)
+    recs = recommend.recommend(model, training, company_ids, type_ids, n)
+    return write_table(recs, sess.new_table_path(spark, "recommendations"), _inputs(data_dir, *INPUT_TABLES))
+
+
+def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned factor vectors of companies and product types, written as a table."""
+    model, _, company_ids, type_ids = _model(spark, data_dir)
+    return write_table(recommend.factors(model, company_ids, type_ids), sess.new_table_path(spark, "als_factors"),
+                       _inputs(data_dir, *INPUT_TABLES))
+
+
+def recommendation_holdout_eval(spark: SparkSession, data_dir: str, n: int = recommend.TOP_N) -> DataFrame:
+    """Hold out each company's orders of its latest order date, train on the
+    rest, and measure how many new held-out pairs the top-n recommends."""
+    from orderlake.functions import parse_export_date
+
+    family = all_orders(spark, data_dir)
+    held = recommend.latest_orders(family, parse_export_date("order_date"))
+    kept = family.join(held.select("row_key"), "row_key", "left_anti")
+    rated = ratings.adjusted_ratings(kept, clean_satisfaction(spark, data_dir), clean_complaints(spark, data_dir))
+    rated = write_table(rated, sess.new_table_path(spark, "holdout_ratings"), _inputs(data_dir, *INPUT_TABLES))
+    company_ids, type_ids = _numbered(spark, data_dir, rated)
+    training = recommend.training_set(rated, company_ids, type_ids).checkpoint()
+    model = recommend.fit(training)
+    recs = recommend.recommend(model, training, company_ids, type_ids, n)
+    return recommend.holdout_eval(rated, held, recs, n)
