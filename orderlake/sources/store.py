@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from orderlake.layouts import FAMILY_QUALIFIERS
 
 
+# The current value of every stored cell, in SQL over a table named store_cells.
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, value, written_at
+FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                                   ORDER BY written_at DESC) AS version_rank
+      FROM store_cells) AS versions
+WHERE version_rank = 1
+"""
+
+
 def scan_keyed(cells: DataFrame, families: Iterable[str] | None = None) -> DataFrame:
     """The current value of every stored cell, optionally of some families only.
 
