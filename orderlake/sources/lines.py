@@ -104,8 +104,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text`` and ``fields`` (plain comma split, empty fields kept)."""
-    return decode_lines(lines).withColumn("fields", split_fields("text"))
+    """Add ``text`` and ``fields`` (plain comma split, empty fields kept).
+
+    Both come out of a one-row generator. A filter on a column derived from
+    them (a line's class, say) then stays above the decode: over a plain
+    projection Catalyst would push it down and inline the decode into every
+    reference, decoding each line several times.
+    """
+    text = decode_gbk("line")
+    decoded = F.struct(text.alias("text"), split_fields(text).alias("fields"))
+    return lines.select("*", F.inline(F.array(decoded)))
 
 
 def scan_delimited(lines: DataFrame) -> DataFrame:
