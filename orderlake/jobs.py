@@ -122,10 +122,14 @@ def undecodable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loads --------------------------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, layouts, name: str) -> DataFrame:
-    loaded = orders.load_orders(read(spark, data_dir, "order_files"),
-                                read(spark, data_dir, "store_cells"), layouts)
-    written = write_table(loaded, sess.new_table_path(spark, name),
-                          _inputs(data_dir, "order_files", "store_cells"))
+    """Quarantine the batch's rejected lines, then write the new family table.
+    Only the order family is written; the store's other families are untouched."""
+    order_files = read(spark, data_dir, "order_files")
+    inputs = _inputs(data_dir, "order_files", "store_cells")
+    write_table(orders.rejected_records(order_files, layouts), sess.new_table_path(spark, name + "_rejects"),
+                inputs)
+    loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"), layouts)
+    written = write_table(loaded, sess.new_table_path(spark, name), inputs)
     return orders.order_family(written)
 
 
@@ -150,20 +154,25 @@ def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   read(spark, data_dir, "store_cells")))
 
 
+def _load_ledger(spark: SparkSession, data_dir: str, family: str, name: str) -> DataFrame:
+    """Quarantine the lines the family cannot take, then write the new family table."""
+    ledger_files = read(spark, data_dir, "ledger_files")
+    inputs = _inputs(data_dir, "ledger_files", "store_cells")
+    write_table(ledger.rejected_ledger_lines(ledger_files, family), sess.new_table_path(spark, name + "_rejects"),
+                inputs)
+    loaded = ledger.load_ledger(ledger_files, read(spark, data_dir, "store_cells"), family)
+    written = write_table(loaded, sess.new_table_path(spark, name), inputs)
+    return ledger.family_columns(written, family)
+
+
 def load_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    loaded = ledger.load_ledger(read(spark, data_dir, "ledger_files"), read(spark, data_dir, "store_cells"),
-                                SUMMARY_FAMILY)
-    written = write_table(loaded, sess.new_table_path(spark, "summary_family"),
-                          _inputs(data_dir, "ledger_files", "store_cells"))
-    return ledger.family_columns(written, SUMMARY_FAMILY)
+    """The ledger's 11 summary fields into the summary family (C1)."""
+    return _load_ledger(spark, data_dir, SUMMARY_FAMILY, "summary_family")
 
 
 def load_ledger_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    loaded = ledger.load_ledger(read(spark, data_dir, "ledger_files"), read(spark, data_dir, "store_cells"),
-                                DETAIL_FAMILY)
-    written = write_table(loaded, sess.new_table_path(spark, "detail_family"),
-                          _inputs(data_dir, "ledger_files", "store_cells"))
-    return ledger.family_columns(written, DETAIL_FAMILY)
+    """All 58 named detail fields into the detail family (C2)."""
+    return _load_ledger(spark, data_dir, DETAIL_FAMILY, "detail_family")
 
 
 def _ledger_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:

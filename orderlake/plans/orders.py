@@ -77,19 +77,30 @@ def keyed_order_rows(order_files: DataFrame) -> DataFrame:
             .select("file_path", "line_no", "order_id", row_key("order_id").alias("row_key")))
 
 
-def rejected_records(order_files: DataFrame) -> DataFrame:
+def rejected_records(order_files: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
     """Lines that cannot be loaded, with the reason: short_row or empty_key.
 
     Accepted, header and rejected lines together are exactly all lines.
     """
-    return (order_lines(order_files).where(F.col("status").isin(SHORT_ROW, EMPTY_KEY))
+    return (order_lines(order_files, layouts).where(F.col("status").isin(SHORT_ROW, EMPTY_KEY))
             .select("file_path", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")))
 
 
-def accepted_order_lines(order_files: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
+def accepted_order_lines(order_files: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS,
+                         strict: bool = False) -> DataFrame:
     """Accepted lines keyed for the store: row_key, the order columns and the
-    line's version (delivered_at, file_path, line_no), plus layout."""
-    return (order_lines(order_files, layouts).where(F.col("status") == ACCEPTED)
+    line's version (delivered_at, file_path, line_no), plus layout.
+
+    With ``strict`` a short or empty-key line fails the job instead of being
+    left for :func:`rejected_records`.
+    """
+    status = F.col("status")
+    keep = status == ACCEPTED
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("rejected order line "), F.col("file_path"), F.lit(":"),
+                                         F.col("line_no").cast("string"), F.lit(" "), status))
+        keep = F.when(status.isin(SHORT_ROW, EMPTY_KEY), failure).otherwise(keep)
+    return (order_lines(order_files, layouts).where(keep)
             .select(row_key("order_id").alias("row_key"), *ORDER_COLUMNS, *VERSION_COLUMNS, "layout"))
 
 
@@ -104,10 +115,10 @@ def upsert_orders(existing: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def load_orders(order_files: DataFrame, store_cells: DataFrame,
-                layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
+                layouts: Sequence[Layout] = ORDER_LAYOUTS, strict: bool = False) -> DataFrame:
     """The order family after loading the lines of ``layouts`` over the stored
     family: one row per key, last write wins, with version columns."""
-    return upsert_orders(stored_orders(store_cells), accepted_order_lines(order_files, layouts))
+    return upsert_orders(stored_orders(store_cells), accepted_order_lines(order_files, layouts, strict))
 
 
 def order_family(loaded: DataFrame) -> DataFrame:

@@ -128,3 +128,19 @@ def test_every_line_is_accounted_for(spark, request, which):
     assert got == expected
     rejected = rows_of(jobs.rejected_records(spark, data), ["file_path", "line_no", "reason"])
     assert rejected == Counter({k: v for k, v in expected.items() if k[2] in ("short_row", "empty_key")})
+
+
+def test_strict_load_fails_on_rejects(spark, empty_store):
+    lines = line_table(spark, {"orders/a.csv": CURRENT_FILE})
+    with pytest.raises(Exception, match="rejected order line orders/a.csv:5 empty_key|rejected order line"):
+        orders.load_orders(lines, empty_store, strict=True).collect()
+    clean = line_table(spark, {"orders/a.csv": CURRENT_FILE[:4]})
+    assert orders.load_orders(clean, empty_store, strict=True).count() == 2
+
+
+def test_load_job_refuses_its_input(spark, small_dir):
+    from orderlake.sinks import write_table
+
+    with pytest.raises(ValueError):
+        write_table(jobs.all_orders(spark, small_dir), f"{small_dir}/order_files.parquet",
+                    [f"{small_dir}/order_files.parquet"])
