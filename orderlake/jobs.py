@@ -281,7 +281,8 @@ def generate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     complaints.createOrReplaceTempView("complaint")
     fb.clean_satisfaction(spark.table("satisfaction")).createOrReplaceTempView("clean_satisfaction")
     fb.clean_complaints(spark.table("complaint")).createOrReplaceTempView("clean_complaint")
-    pairs = spark.sql("SELECT company, product_type FROM global_temp.order_info GROUP BY company, product_type")
+    shared = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    pairs = spark.sql(f"SELECT company, product_type FROM {shared}.order_info GROUP BY company, product_type")
     return write_table(ratings.baseline_ratings(pairs), sess.new_table_path(spark, "baseline_ratings"),
                        _inputs(data_dir, *INPUT_TABLES))
 

@@ -35,8 +35,8 @@ def load_audit(classified: DataFrame, loaded: DataFrame) -> DataFrame:
     lines = classified.select("file_path", "layout", "line_no", "status").join(
         winners, ["file_path", "line_no"], "left")
     status = F.col("status")
-    return lines.groupBy("file_path").agg(
-        F.first("layout").alias("layout"),
+    # layout follows from file_path, so grouping by both keeps a hash aggregate.
+    return lines.groupBy("file_path", "layout").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(status == HEADER, 1)).alias("headers"),
         F.count(F.when(status == SHORT_ROW, 1)).alias("short_rows"),
@@ -69,14 +69,43 @@ def duplicate_order_deliveries(accepted: DataFrame) -> DataFrame:
     )
 
 
-def order_change_log(accepted: DataFrame) -> DataFrame:
+# order_change_log orders the lines of one order ID in runs: consecutive lines
+# of one file, at most this many. Lines are windowed within a run, so an order
+# ID delivered millions of times is spread over many tasks.
+RUN_LINES = 100_000
+
+
+def order_change_log(accepted: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """Per order ID, one row per line and field that differs from the same
-    field of the previous line, lines in delivery order; seq is 1-based."""
-    order = Window.partitionBy("order_id").orderBy("delivered_at", "file_path", "line_no")
-    steps = accepted.select(
-        "order_id", "delivered_at", F.row_number().over(order).alias("seq"),
+    field of the previous line, lines in delivery order; seq is 1-based.
+
+    Delivery order is (delivered_at, file_path, line_no), so a run of one
+    file's lines is contiguous in it. Each run is windowed on its own; a
+    table of one row per run (its size and last line) is ordered per order ID
+    to give each run its offset and the line before it.
+    """
+    run_key = ["order_id", "delivered_at", "file_path", "_run"]
+    in_run = Window.partitionBy(*run_key).orderBy("line_no")
+    whole_run = Window.partitionBy(*run_key)
+    local = accepted.withColumn("_run", F.floor((F.col("line_no") - 1) / run_lines)).select(
+        *run_key, *ORDER_COLUMNS,
+        F.row_number().over(in_run).alias("_pos"),
+        F.count(F.lit(1)).over(whole_run).alias("_size"),
+        *[F.lag(c).over(in_run).alias(f"_prev_{c}") for c in ORDER_COLUMNS],
+    )
+    run_order = Window.partitionBy("order_id").orderBy("delivered_at", "file_path", "_run")
+    runs = local.where(F.col("_pos") == F.col("_size")).select(
+        *run_key,
+        F.coalesce(F.sum("_size").over(run_order.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lag(F.struct(*ORDER_COLUMNS)).over(run_order).alias("_before"),
+    )
+    steps = local.join(runs, run_key).select(
+        "order_id", "delivered_at", (F.col("_offset") + F.col("_pos")).cast("int").alias("seq"),
         F.array(*[
-            F.struct(F.lit(c).alias("field"), F.lag(c).over(order).alias("old_value"),
+            F.struct(F.lit(c).alias("field"),
+                     F.when(F.col("_pos") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_prev_{c}"))
+                     .alias("old_value"),
                      F.col(c).alias("new_value"))
             for c in ORDER_COLUMNS
         ]).alias("_changes"),
@@ -85,8 +114,7 @@ def order_change_log(accepted: DataFrame) -> DataFrame:
         steps.where(F.col("seq") > 1)
         .select("order_id", "seq", "delivered_at", F.explode("_changes").alias("c"))
         .where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
-        .select("order_id", F.col("seq").cast("int").alias("seq"), "c.field", "c.old_value",
-                "c.new_value", "delivered_at")
+        .select("order_id", "seq", "c.field", "c.old_value", "c.new_value", "delivered_at")
     )
 
 
@@ -158,8 +186,12 @@ def manager_portfolio(summary: DataFrame) -> DataFrame:
 
 def orders_per_company(orders: DataFrame) -> DataFrame:
     """Per company: order keys, distinct product types and share of all keys.
-    The total is a scalar subquery, computed once, not a join."""
-    total = orders.select(F.count(F.lit(1))).scalar()
-    return (orders.groupBy("company")
-            .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("product_type").alias("product_types"))
-            .withColumn("share", F.col("orders") / total))
+
+    The total is a scalar subquery over the per-company counts, so it reuses
+    their shuffle instead of reading the orders again, and needs no join.
+    """
+    per_company = (orders.groupBy("company")
+                   .agg(F.count(F.lit(1)).alias("orders"),
+                        F.count_distinct("product_type").alias("product_types")))
+    total = per_company.select(F.sum("orders")).scalar()
+    return per_company.withColumn("share", F.col("orders") / total)

@@ -98,3 +98,18 @@ def test_estimates_within_bounds(spark, small_dir):
     for row in jobs.approx_rating_quantiles(spark, small_dir).collect():
         ranks = [i + 1 for i, v in enumerate(ratings) if v == row.value]
         assert ranks and min(abs(r - row.q * n) for r in ranks) <= 0.01 * n
+
+
+def test_change_log_across_runs(spark):
+    # Made-up deliveries of one order ID, spread over two files and several runs.
+    first = [f"x,甲,x,c,p,x,7,x,t{i // 3},p,r,d" for i in range(10)]
+    second = ["x,乙,x,c,p,x,7,x,t3,p,r,d", "x,乙,x,c,p,x,8,x,t,p,r,d"]
+    lines = line_table(spark, {"orders/a.csv": first, "orders/b.csv": second})
+    accepted = orders.accepted_order_lines(lines)
+    expected = rows_of(reports.order_change_log(accepted, run_lines=1_000_000))
+    for run in (1, 2, 3, 4):
+        assert rows_of(reports.order_change_log(accepted, run_lines=run)) == expected
+    assert expected == Counter({("7", 4, "product_type", "t0", "t1", dt.datetime(2022, 1, 1)): 1,
+                                ("7", 7, "product_type", "t1", "t2", dt.datetime(2022, 1, 1)): 1,
+                                ("7", 10, "product_type", "t2", "t3", dt.datetime(2022, 1, 1)): 1,
+                                ("7", 11, "company", "甲", "乙", dt.datetime(2022, 1, 1, 1)): 1})
