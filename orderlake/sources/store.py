@@ -43,27 +43,26 @@ def scan_keyed(cells: DataFrame, families: Iterable[str] | None = None) -> DataF
     )
 
 
-def pivot_family(current_cells: DataFrame, qualifiers: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per key from current cells of one family: ``row_key`` and one
-    column per (qualifier, column) pair, NULL where the cell is absent.
-
-    A key holds at most one current cell per qualifier, so each group is small
-    and bounded by the number of qualifiers.
-    """
-    names = [q for q, _ in qualifiers]
-    cells = (
-        current_cells.where(F.col("qualifier").isin(names))
-        .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("_cells"))
-    )
-    return cells.select("row_key", *[F.col("_cells")[q].alias(c) for q, c in qualifiers])
-
-
 def family_rows(cells: DataFrame, family: str,
                 qualifiers: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """The stored rows of one family, with the family's column names."""
+    """The stored rows of one family: ``row_key`` and one column per
+    (qualifier, column) pair, the newest version of each cell, NULL where the
+    key has no such cell.
+
+    One aggregation on the key: the newest version of each qualifier is the
+    greatest (written_at, value) pair, and versions tied on written_at are
+    copies. The aggregate runs partially before the shuffle, so a key with
+    many versions ships one row per task.
+    """
     qualifiers = qualifiers or FAMILY_QUALIFIERS[family]
-    return pivot_family(scan_keyed(cells, [family]), qualifiers)
+    names = [q for q, _ in qualifiers]
+    newest = [
+        F.max(F.when(F.col("qualifier") == q, F.struct("written_at", "value"))).alias(column)
+        for q, column in qualifiers
+    ]
+    return (cells.where((F.col("family") == family) & F.col("qualifier").isin(names))
+            .groupBy("row_key").agg(*newest)
+            .select("row_key", *[F.col(f"{column}.value").alias(column) for _, column in qualifiers]))
 
 
 def family_keys(cells: DataFrame, families: Iterable[str]) -> DataFrame:
