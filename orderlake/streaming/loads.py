@@ -5,31 +5,45 @@ A landing folder receives line-table files (Parquet with the columns of
 export file. Structured Streaming picks them up oldest first, one file per
 micro-batch, and records its progress in a checkpoint folder.
 
-Family loads write one table version per micro-batch, ``<table>/v=<batch>``,
-computed from the previous version and the batch. A batch that is replayed
-after a failure has the same ID and input, and overwrites its own version
-with the same rows, so nothing is lost or applied twice. The current table is
-the newest complete version.
+A family load keeps, under its table folder:
+
+* ``delta/batch=<id>``: the winning line per key of micro-batch ``id``, with
+  its version (delivered_at, file_path, line_no). A batch writes only this,
+  so its cost follows the batch, not the table.
+* ``base/v=<id>``: every ``compact_every`` batches, the family merged with
+  all deltas up to batch ``id``.
+
+The current family is the newest base merged with the later deltas. Rows
+carry their version and a merge keeps the greatest, so merging is order-free
+and idempotent: a micro-batch replayed after a failure rewrites its own delta
+with the same rows, and nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.layouts import DETAIL_FAMILY
+from orderlake.operators.feedback import clean_complaints
+from orderlake.operators.upsert import VERSION_COLUMNS, latest_per_key, upsert_latest
 from orderlake.plans import ledger, orders
 from orderlake.sources.feedback import read_complaints
-from orderlake.operators.feedback import clean_complaints
 from orderlake.sources.lines import LINE_SCHEMA
 
 VERSION_PREFIX = "v="
+BATCH_PREFIX = "batch="
+COMPACT_EVERY = 10
+# Files per micro-batch. Every file lands whole in one batch and batches keep
+# delivery order; taking a few files at once spreads the fixed cost of a
+# micro-batch (planning, offset and commit logs) over more lines.
+FILES_PER_BATCH = 8
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Line-table files of a landing folder as a stream, oldest first."""
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -43,16 +57,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch IDs with a complete version under ``table_dir``, ascending."""
-    fs, root, jvm = _fs(spark, table_dir)
+def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """IDs of the complete (``_SUCCESS``) sub-folders ``<prefix><id>``, ascending."""
+    fs, root, jvm = _fs(spark, folder)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(VERSION_PREFIX):]))
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
@@ -60,63 +74,91 @@ def version_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{batch_id}"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
+def _delta_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/delta/{BATCH_PREFIX}{batch_id}"
+
+
+def _base_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/base/{VERSION_PREFIX}{batch_id}"
+
+
+def current_family(spark: SparkSession, table_dir: str, initial: DataFrame, key: str,
+                   columns: Sequence[str], upto: int | None = None) -> DataFrame:
+    """The family after every delta (up to batch ``upto``): newest base, or
+    ``initial`` if there is none yet, merged with the later deltas."""
+    bases = [b for b in _complete(spark, f"{table_dir.rstrip('/')}/base", VERSION_PREFIX)
+             if upto is None or b <= upto]
+    start = bases[-1] if bases else -1
+    family = spark.read.parquet(_base_path(table_dir, start)) if bases else initial
+    deltas = [d for d in _complete(spark, f"{table_dir.rstrip('/')}/delta", BATCH_PREFIX)
+              if d > start and (upto is None or d <= upto)]
+    if not deltas:
+        return family
+    later = spark.read.parquet(*[_delta_path(table_dir, d) for d in deltas])
+    return upsert_latest(family, later, key, columns)
 
 
-def _versioned_upsert(table_dir: str, initial: Callable[[], DataFrame],
-                      merge: Callable[[DataFrame, DataFrame], DataFrame],
-                      rejects: Callable[[DataFrame], DataFrame] | None):
+def _family_batches(table_dir: str, initial: Callable[[], DataFrame], key: str, columns: Sequence[str],
+                    accepted: Callable[[DataFrame], DataFrame],
+                    rejects: Callable[[DataFrame], DataFrame] | None, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = [v for v in committed_versions(spark, table_dir) if v < batch_id]
-        previous = spark.read.parquet(version_path(table_dir, before[-1])) if before else initial()
         if rejects is not None:
-            rejects(batch).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}_rejects/batch={batch_id}")
-        merge(previous, batch).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+            rejects(batch).write.mode("overwrite").parquet(
+                f"{table_dir.rstrip('/')}/rejects/{BATCH_PREFIX}{batch_id}")
+        winners = latest_per_key(accepted(batch), key, VERSION_COLUMNS).select(key, *columns[1:],
+                                                                              *VERSION_COLUMNS)
+        winners.write.mode("overwrite").parquet(_delta_path(table_dir, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            merged = current_family(spark, table_dir, initial(), key, columns, upto=batch_id)
+            merged.write.mode("overwrite").parquet(_base_path(table_dir, batch_id))
     return run
 
 
+def _start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, run, available_now: bool,
+           files_per_batch: int) -> StreamingQuery:
+    writer = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(run).option(
+        "checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_order_load(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                     stored_family: DataFrame, available_now: bool = True) -> StreamingQuery:
+                     stored_family: DataFrame, available_now: bool = True,
+                     compact_every: int = COMPACT_EVERY, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Upsert landing order files into the order family, file by file.
 
     Each batch is decoded, bound by folder layout, headers dropped, short and
-    empty-key lines written to ``<table>_rejects`` with their reason, and the
-    accepted lines merged, last write wins, into a new table version.
-    ``stored_family`` (with or without version columns) is the family before
-    the first batch.
+    empty-key lines written to ``<table>/rejects`` with their reason, and the
+    accepted lines' winners written as the batch's delta. ``stored_family``
+    is the family before the first batch; read the result with
+    :func:`current_order_family`.
     """
-    run = _versioned_upsert(
-        table_dir, lambda: stored_family,
-        lambda prev, batch: orders.upsert_orders(prev, orders.accepted_order_lines(batch)),
-        orders.rejected_records,
-    )
-    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(run).option(
-        "checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    run = _family_batches(table_dir, lambda: stored_family, "row_key", orders.ORDER_TABLE_COLUMNS,
+                          orders.accepted_order_lines, orders.rejected_records, compact_every)
+    return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch)
+
+
+def current_order_family(spark: SparkSession, table_dir: str, stored_family: DataFrame) -> DataFrame:
+    return current_family(spark, table_dir, stored_family, "row_key", orders.ORDER_TABLE_COLUMNS)
 
 
 def start_ledger_load(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                      stored_family: DataFrame, family: str = DETAIL_FAMILY,
-                      available_now: bool = True) -> StreamingQuery:
+                      stored_family: DataFrame, family: str = DETAIL_FAMILY, available_now: bool = True,
+                      compact_every: int = COMPACT_EVERY, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Upsert landing ledger snapshots into the detail (or summary) family,
     quarantining lines too short for it or with an empty ID."""
-    layout_columns = ("row_key", *ledger.FAMILY_LAYOUTS[family].columns)
-    from orderlake.operators.upsert import upsert_latest
-
-    run = _versioned_upsert(
-        table_dir, lambda: stored_family,
-        lambda prev, batch: upsert_latest(prev, ledger.accepted_ledger_lines(batch, family), "row_key",
-                                          layout_columns),
-        lambda batch: ledger.rejected_ledger_lines(batch, family),
-    )
-    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(run).option(
-        "checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    columns = ("row_key", *ledger.FAMILY_LAYOUTS[family].columns)
+    run = _family_batches(table_dir, lambda: stored_family, "row_key", columns,
+                          lambda batch: ledger.accepted_ledger_lines(batch, family),
+                          lambda batch: ledger.rejected_ledger_lines(batch, family), compact_every)
+    return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch)
+
+
+def current_ledger_family(spark: SparkSession, table_dir: str, stored_family: DataFrame,
+                          family: str = DETAIL_FAMILY) -> DataFrame:
+    return current_family(spark, table_dir, stored_family, "row_key",
+                          ("row_key", *ledger.FAMILY_LAYOUTS[family].columns))
 
 
 def complaint_counts_stream(lines: DataFrame) -> DataFrame:
@@ -131,13 +173,20 @@ def complaint_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_complaint_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep complaint counts current as complaint files land; each batch
-    writes the complete counts as a new table version."""
+    writes the complete counts (one row per day and product) as a new table
+    version."""
     def run(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
-    writer = (complaint_counts_stream(landing_stream(spark, landing_dir)).writeStream
+    writer = (complaint_counts_stream(landing_stream(spark, landing_dir, files_per_batch)).writeStream
               .outputMode("complete").foreachBatch(run).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def current_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete complaint counts, or None before the first batch."""
+    versions = _complete(spark, table_dir, VERSION_PREFIX)
+    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
