@@ -17,7 +17,7 @@ ACCEPTED = "accepted"
 
 def line_status(layouts: Sequence[Layout]) -> Column:
     """Class of a bound line, first match wins: short_row (fewer fields than
-    its layout's width; a blank line has one field), header (the layout's
+    its layout's width; a blank line has one field, a NULL line none), header (the layout's
     header text, exactly, in its header column), empty_key (record ID ''),
     else accepted."""
     header = F.lit(False)
@@ -27,7 +27,7 @@ def line_status(layouts: Sequence[Layout]) -> Column:
         header = F.when(is_layout, F.col(layout.header_column).eqNullSafe(layout.header_text)).otherwise(header)
         key = F.when(is_layout, F.col(layout.key)).otherwise(key)
     return (
-        F.when(~F.col("_wide_enough"), F.lit(SHORT_ROW))
+        F.when(~F.coalesce(F.col("_wide_enough"), F.lit(False)), F.lit(SHORT_ROW))
         .when(header, F.lit(HEADER))
         .when(key == "", F.lit(EMPTY_KEY))
         .otherwise(F.lit(ACCEPTED))
