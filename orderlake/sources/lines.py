@@ -42,13 +42,17 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
         .select(
             F.col("value").cast("binary").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("_mtime"),
+            F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("_split"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
     )
+    # One row per file split: 16 bytes once keyed by a hash of (path, block
+    # start), so AQE can broadcast it under its runtime size check and the
+    # lines themselves are never shuffled.
     splits = (
-        raw.groupBy("_path", "_block")
+        raw.groupBy("_path", "_block", "_split")
         .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
         .withColumn(
             "_offset",
@@ -59,15 +63,15 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
                 F.lit(0),
             ),
         )
-        .select("_path", "_block", "_first", "_offset")
+        .select("_split", (F.col("_offset") - F.col("_first") + 1).alias("_shift"))
     )
     tail = _path_tail(root)
     path = F.url_decode(F.col("_path"))
     return (
-        raw.join(splits, ["_path", "_block"])
+        raw.join(splits, "_split")
         .select(
             F.substring(path, F.instr(path, tail) + len(tail), F.length(path)).alias("file_path"),
-            (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+            (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"),
             "line",
             F.col("_mtime").cast("timestamp_ntz").alias("delivered_at"),
         )
