@@ -32,6 +32,11 @@ def bind_by_path(split: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
             out = F.when(rule, values[layout.name]).otherwise(out)
         return out
 
+    def pick_field(values: dict[str, Column]) -> Column:
+        # With one layout, lines outside its folder get no layout and can
+        # never be wide enough, so their fields need no guard.
+        return values[layouts[0].name] if len(layouts) == 1 else pick(values)
+
     bound = split.withColumn("layout", pick({l.name: F.lit(l.name) for l in layouts}).cast("string"))
     bound = bound.withColumn("n_fields", F.size("fields"))
     bound = bound.withColumn(
@@ -47,5 +52,5 @@ def bind_by_path(split: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
             pos = dict(layout.fields).get(name)
             values[layout.name] = (F.get(F.col("fields"), pos) if pos is not None
                                    else F.lit(None).cast("string"))
-        bound = bound.withColumn(name, pick(values).cast("string"))
+        bound = bound.withColumn(name, pick_field(values).cast("string"))
     return bound
