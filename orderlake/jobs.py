@@ -316,6 +316,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.load_audit(orders.order_lines(order_files), loaded)
 
 
+def ledger_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_rejected_records(read(spark, data_dir, "ledger_files"))
+
+
+def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orders_by_month(all_orders(spark, data_dir))
+
+
 def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_load_audit(read(spark, data_dir, "ledger_files"))
 

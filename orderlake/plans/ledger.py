@@ -50,6 +50,15 @@ def rejected_ledger_lines(ledger_files: DataFrame, family: str) -> DataFrame:
             .select("file_path", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")))
 
 
+def ledger_rejected_records(ledger_files: DataFrame) -> DataFrame:
+    """Every ledger line a family load cannot take, once per family: the
+    summary load needs 45 fields and the detail load 84, and both need a
+    non-empty ID. Columns: family, file_path, line_no, line, reason."""
+    parts = [rejected_ledger_lines(ledger_files, family).select(F.lit(family).alias("family"), "*")
+             for family in (SUMMARY_FAMILY, DETAIL_FAMILY)]
+    return parts[0].unionByName(parts[1])
+
+
 def load_ledger(ledger_files: DataFrame, store_cells: DataFrame, family: str) -> DataFrame:
     """The summary or detail family after loading the ledger over the stored
     family: one row per key, last write wins, version columns kept."""

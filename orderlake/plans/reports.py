@@ -184,6 +184,18 @@ def manager_portfolio(summary: DataFrame) -> DataFrame:
         F.count_distinct("company_name").alias("companies"), F.count(F.lit(1)).alias("subscriptions"))
 
 
+def orders_by_month(orders: DataFrame) -> DataFrame:
+    """Order keys and distinct companies per order month and product type.
+
+    The month is the first day of the month of the order date in any of the
+    export forms; keys whose date cannot be read fall under a NULL month.
+    """
+    month = F.trunc(parse_export_date("order_date"), "month")
+    return (orders.where(F.col("product_type").isNotNull())
+            .groupBy(month.alias("order_month"), "product_type")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("company").alias("companies")))
+
+
 def orders_per_company(orders: DataFrame) -> DataFrame:
     """Per company: order keys, distinct product types and share of all keys.
 

@@ -173,3 +173,35 @@ def test_undecodable_counts(spark, case):
     expected = Counter((r.file_path, r.line_no, r.text.count("�"))
                        for r in case["lines"].itertuples() if "�" in r.text)
     assert got == expected
+
+
+def test_ledger_rejects_and_monthly_orders(spark, case):
+    expected = Counter()
+    for r in _decoded(spark, case["data"], "ledger_files").itertuples():
+        f = r.text.split(",")
+        for family, width in (("C1", 45), ("C2", 84)):
+            if len(f) < width:
+                expected[(family, r.file_path, r.line_no, "short_row")] += 1
+            elif f[0] == "":
+                expected[(family, r.file_path, r.line_no, "empty_key")] += 1
+    got = rows_of(jobs.ledger_rejected_records(spark, case["data"]), ["family", "file_path", "line_no", "reason"])
+    assert got == expected
+    import datetime as dt
+    import re
+
+    def month(text):
+        for pattern in (r"(\d{4})-(\d{2})-(\d{2})", r"(\d{4})/(\d{1,2})/(\d{1,2})", r"(\d{4})(\d{2})(\d{2})"):
+            m = re.fullmatch(pattern, text or "", flags=re.ASCII)
+            if m:
+                try:
+                    return dt.date(int(m[1]), int(m[2]), int(m[3])).replace(day=1)
+                except ValueError:
+                    return None
+        return None
+
+    groups = defaultdict(list)
+    for v in case["family"].values():
+        if v[4] is not None:
+            groups[(month(v[7]), v[4])].append(v[0])
+    assert rows_of(jobs.orders_by_month(spark, case["data"])) == Counter(
+        (m, t, len(cs), len({c for c in cs if c is not None})) for (m, t), cs in groups.items())
