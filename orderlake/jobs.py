@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import session as sess
 from orderlake.layouts import DETAIL_FAMILY, ORDERS_CURRENT, ORDERS_LEGACY, SUMMARY_FAMILY
 from orderlake.operators import feedback as fb
-from orderlake.plans import estimates, ledger, orders, ratings, recommend, reports, store
+from orderlake.plans import estimates, ledger, orders, ratings, recommend, reports, store, views
 from orderlake.sinks import write_table
 from orderlake.sources import feedback as feedback_src
 from orderlake.sources import lines as line_src
@@ -187,7 +187,7 @@ def order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order info of every store key, also exposed to every session of the
     application as the global view ``order_info``."""
     info = store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells"))
-    info.createOrReplaceGlobalTempView("order_info")
+    views.register_order_view(info)
     return info
 
 
@@ -274,15 +274,12 @@ def generate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline rating job: scan the store, expose order info to every
     session and the raw feedback to this one, clean the feedback, list the
     pairs with SQL, rate each 0.0 and write the ratings table."""
-    order_info(spark, data_dir)
-    surveys = read_satisfaction(spark, data_dir)
-    complaints = read_complaints(spark, data_dir)
-    surveys.createOrReplaceTempView("satisfaction")
-    complaints.createOrReplaceTempView("complaint")
-    fb.clean_satisfaction(spark.table("satisfaction")).createOrReplaceTempView("clean_satisfaction")
-    fb.clean_complaints(spark.table("complaint")).createOrReplaceTempView("clean_complaint")
-    shared = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
-    pairs = spark.sql(f"SELECT company, product_type FROM {shared}.order_info GROUP BY company, product_type")
+    order_view = views.register_order_view(
+        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+    views.register_feedback_views(read_satisfaction(spark, data_dir), read_complaints(spark, data_dir))
+    fb.clean_satisfaction(spark.table(views.SATISFACTION_VIEW)).createOrReplaceTempView("clean_satisfaction")
+    fb.clean_complaints(spark.table(views.COMPLAINT_VIEW)).createOrReplaceTempView("clean_complaint")
+    pairs = views.pairs_sql(spark, order_view)
     return write_table(ratings.baseline_ratings(pairs), sess.new_table_path(spark, "baseline_ratings"),
                        _inputs(data_dir, *INPUT_TABLES))
 
