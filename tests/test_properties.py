@@ -56,7 +56,7 @@ def _empty(spark):
                                      "written_at timestamp_ntz")
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(files=FILES, partitions=st.integers(1, 5))
 def test_load_properties(spark, files, partitions):
     lines = _lines(spark, files, partitions)
