@@ -1,11 +1,12 @@
 """Estimates that stay cheap at any scale: mergeable sketches instead of
 exact distinct sets.
 
-Distinct counts use Spark's HLL sketches (Apache DataSketches), with a
-relative error of about 1.04 / sqrt(2 ** lg_k). The sketch estimate is
-rounded down, which matters only for small sets, so a group whose estimate is
-below ``EXACT_BELOW`` is counted exactly in a second pass over its rows only;
-that pass ships at most ``EXACT_BELOW`` distinct values per group and task.
+Distinct counts use Spark's HLL sketches (Apache DataSketches). Each task
+ships one sketch per group, whatever the group's size. Up to a few hundred
+distinct values a sketch keeps the hashed values themselves, so small counts
+come out exact; beyond that the relative error is about 1.04 / sqrt(2 ** lg_k).
+Values are sketched as 64-bit hashes: the sketch ignores empty strings, and
+'' is a company like any other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 # lg_k = 12 gives about 1.6 % relative standard error, lg_k = 14 about 0.8 %.
 COMPANIES_LG_K = 12
 PAIRS_LG_K = 14
-EXACT_BELOW = 200
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 # percentile_approx accuracy: the rank error is at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -25,25 +25,15 @@ QUANTILE_ACCURACY = 10_000
 def distinct_companies_by_type(orders: DataFrame, lg_k: int = COMPANIES_LG_K) -> DataFrame:
     """Estimated distinct companies per product type, both non-NULL."""
     rows = orders.where(F.col("company").isNotNull() & F.col("product_type").isNotNull())
-    estimated = (rows.groupBy("product_type")
-                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("company", lg_k)).alias("estimate")))
-    small = estimated.where(F.col("estimate") < EXACT_BELOW).select("product_type")
-    exact = (rows.join(small, "product_type", "left_semi").groupBy("product_type")
-             .agg(F.count_distinct("company").alias("exact")))
-    return (estimated.join(exact, "product_type", "left")
-            .select("product_type", F.coalesce("exact", "estimate").cast("bigint").alias("companies")))
+    return (rows.groupBy("product_type")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("company"), lg_k)).alias("companies")))
 
 
 def pair_count(orders: DataFrame, lg_k: int = PAIRS_LG_K) -> DataFrame:
-    """Estimated distinct (company, product_type) pairs, neither NULL; one row.
-    A pair is sketched by a 64-bit hash of both texts."""
+    """Estimated distinct (company, product_type) pairs, neither NULL; one row."""
     rows = orders.where(F.col("company").isNotNull() & F.col("product_type").isNotNull())
-    estimate = rows.agg(F.hll_sketch_estimate(
+    return rows.agg(F.hll_sketch_estimate(
         F.hll_sketch_agg(F.xxhash64("company", "product_type"), lg_k)).alias("pairs"))
-    exact = (rows.select("company", "product_type").distinct()
-             .where(F.lit(estimate.scalar() < EXACT_BELOW)).agg(F.count(F.lit(1)).alias("pairs")))
-    return estimate.select(F.when(F.col("pairs") < EXACT_BELOW, exact.scalar())
-                           .otherwise(F.col("pairs")).cast("bigint").alias("pairs"))
 
 
 def rating_quantiles(ratings: DataFrame, quantiles=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
