@@ -363,6 +363,7 @@ def manager_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    sess.work_dir(spark)
     return reports.orders_per_company(all_orders(spark, data_dir))
 
 

@@ -199,11 +199,13 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 def orders_per_company(orders: DataFrame) -> DataFrame:
     """Per company: order keys, distinct product types and share of all keys.
 
-    The total is a scalar subquery over the per-company counts, so it reuses
-    their shuffle instead of reading the orders again, and needs no join.
+    The per-company counts are checkpointed (one row per company, in the
+    session's checkpoint folder), so the total is a scalar subquery over that
+    small table: the orders are read once and nothing is joined.
     """
     per_company = (orders.groupBy("company")
                    .agg(F.count(F.lit(1)).alias("orders"),
-                        F.count_distinct("product_type").alias("product_types")))
+                        F.count_distinct("product_type").alias("product_types"))
+                   .checkpoint())
     total = per_company.select(F.sum("orders")).scalar()
     return per_company.withColumn("share", F.col("orders") / total)
