@@ -26,24 +26,24 @@ def load_audit(classified: DataFrame, loaded: DataFrame) -> DataFrame:
     that lost their key to a later line (exact repeats included).
 
     ``classified`` is :func:`orderlake.plans.orders.order_lines`; ``loaded``
-    is a loaded order family with its version columns. The winners carry the
-    (file_path, line_no) of their line, so a join on that unique pair finds
-    the losers without grouping lines by key.
+    is a loaded order family with its version columns. Every winning row is
+    one accepted line of the file it names, so a file's superseded lines are
+    its accepted lines minus its winners: two aggregates per file, joined on
+    the file, and no line is shuffled.
     """
-    winners = (loaded.where(F.col("file_path").isNotNull())
-               .select("file_path", "line_no", F.lit(True).alias("_wins")))
-    lines = classified.select("file_path", "layout", "line_no", "status").join(
-        winners, ["file_path", "line_no"], "left")
     status = F.col("status")
-    # layout follows from file_path, so grouping by both keeps a hash aggregate.
-    return lines.groupBy("file_path", "layout").agg(
+    per_file = classified.groupBy("file_path", "layout").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(status == HEADER, 1)).alias("headers"),
         F.count(F.when(status == SHORT_ROW, 1)).alias("short_rows"),
         F.count(F.when(status == EMPTY_KEY, 1)).alias("empty_keys"),
         F.count(F.when(status == ACCEPTED, 1)).alias("accepted"),
-        F.count(F.when((status == ACCEPTED) & F.col("_wins").isNull(), 1)).alias("superseded"),
     )
+    winners = (loaded.where(F.col("file_path").isNotNull()).groupBy("file_path")
+               .agg(F.count(F.lit(1)).alias("_winners")))
+    return (per_file.join(winners, "file_path", "left")
+            .withColumn("superseded", F.col("accepted") - F.coalesce("_winners", F.lit(0)))
+            .drop("_winners"))
 
 
 def late_order_lines(accepted: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
