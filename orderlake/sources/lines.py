@@ -103,8 +103,12 @@ def path_in(layout_or_prefixes: Layout | Iterable[str], excludes: Iterable[str]
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text``: the GBK-decoded line with one trailing CR dropped."""
-    return lines.withColumn("text", decode_gbk("line"))
+    """Add ``text``: the GBK-decoded line with one trailing CR dropped.
+
+    Like :func:`split_lines`, the text comes out of a one-row generator so a
+    filter on it does not decode the line again.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(decode_gbk("line").alias("text")))))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
