@@ -22,9 +22,10 @@ SEED = 42
 class AlsParams:
     """ALS settings. Strong regularisation suits the ratings: holding out each
     company's latest orders, recall at 10 was 0.35 with reg_param 1.0 against
-    0.22 to 0.31 with 0.05 to 0.1, whatever the rank."""
+    0.22 to 0.31 with 0.05 to 0.1, whatever the rank. Five iterations gave the
+    same recall as ten in half the time."""
     rank: int = 10
-    max_iter: int = 10
+    max_iter: int = 5
     reg_param: float = 1.0
     alpha: float = 1.0
     seed: int = SEED
