@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from orderlake.functions import (
     csv_field_count,
