@@ -12,3 +12,15 @@ from orderlake.functions.text import (
 )
 from orderlake.functions.keys import row_key
 from orderlake.functions.dates import parse_export_date
+
+__all__ = [
+    "csv_field_count",
+    "decode_gbk",
+    "parse_export_date",
+    "replacement_count",
+    "row_key",
+    "split_fields",
+    "strip_white",
+    "trim_spaces",
+    "without_trailing_cr",
+]
