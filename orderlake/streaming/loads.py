@@ -139,8 +139,10 @@ def start_order_load(spark: SparkSession, landing_dir: str, table_dir: str, chec
     return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch)
 
 
-def current_order_family(spark: SparkSession, table_dir: str, stored_family: DataFrame) -> DataFrame:
-    return current_family(spark, table_dir, stored_family, "row_key", orders.ORDER_TABLE_COLUMNS)
+def current_order_family(spark: SparkSession, table_dir: str, stored_family: DataFrame,
+                         upto: int | None = None) -> DataFrame:
+    """The order family after every micro-batch, or as of batch ``upto``."""
+    return current_family(spark, table_dir, stored_family, "row_key", orders.ORDER_TABLE_COLUMNS, upto)
 
 
 def start_ledger_load(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -156,9 +158,10 @@ def start_ledger_load(spark: SparkSession, landing_dir: str, table_dir: str, che
 
 
 def current_ledger_family(spark: SparkSession, table_dir: str, stored_family: DataFrame,
-                          family: str = DETAIL_FAMILY) -> DataFrame:
+                          family: str = DETAIL_FAMILY, upto: int | None = None) -> DataFrame:
+    """The ledger family after every micro-batch, or as of batch ``upto``."""
     return current_family(spark, table_dir, stored_family, "row_key",
-                          ("row_key", *ledger.FAMILY_LAYOUTS[family].columns))
+                          ("row_key", *ledger.FAMILY_LAYOUTS[family].columns), upto)
 
 
 def complaint_counts_stream(lines: DataFrame) -> DataFrame:

@@ -60,6 +60,9 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     for batch_id, path in enumerate(FILES):
         run(lines.where(F.col("file_path") == path), batch_id)
     once = rows_of(loads.current_order_family(spark, f"{scratch}/table", stored))
+    first_two = orders.upsert_orders(stored, orders.accepted_order_lines(
+        lines.where(F.col("file_path").isin(list(FILES)[:2]))))
+    assert rows_of(loads.current_order_family(spark, f"{scratch}/table", stored, upto=1)) == rows_of(first_two)
     run(lines.where(F.col("file_path") == "orders/d.csv"), 3)
     run(lines.where(F.col("file_path") == "orders/a.csv"), 0)
     assert rows_of(loads.current_order_family(spark, f"{scratch}/table", stored)) == once
