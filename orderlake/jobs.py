@@ -121,31 +121,33 @@ def undecodable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loads --------------------------------------------------------------------
 
-def _load(spark: SparkSession, data_dir: str, layouts, name: str) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, layouts, name: str, strict: bool = False) -> DataFrame:
     """Quarantine the batch's rejected lines, then write the new family table.
-    Only the order family is written; the store's other families are untouched."""
+    Only the order family is written; the store's other families are untouched.
+    With ``strict`` a rejected line fails the load instead."""
     order_files = read(spark, data_dir, "order_files")
     inputs = _inputs(data_dir, "order_files", "store_cells")
-    write_table(orders.rejected_records(order_files, layouts), sess.new_table_path(spark, name + "_rejects"),
-                inputs)
-    loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"), layouts)
+    if not strict:
+        write_table(orders.rejected_records(order_files, layouts),
+                    sess.new_table_path(spark, name + "_rejects"), inputs)
+    loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"), layouts, strict)
     written = write_table(loaded, sess.new_table_path(spark, name), inputs)
     return orders.order_family(written)
 
 
-def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Current-layout tree into the order family; writes the family table."""
-    return _load(spark, data_dir, (ORDERS_CURRENT,), "order_family")
+    return _load(spark, data_dir, (ORDERS_CURRENT,), "order_family", strict)
 
 
-def load_legacy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_legacy_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Legacy-layout subtree into the order family; writes the family table."""
-    return _load(spark, data_dir, (ORDERS_LEGACY,), "order_family")
+    return _load(spark, data_dir, (ORDERS_LEGACY,), "order_family", strict)
 
 
-def load_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_all_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Both layouts in one run; writes the family table."""
-    return _load(spark, data_dir, (ORDERS_CURRENT, ORDERS_LEGACY), "order_family")
+    return _load(spark, data_dir, (ORDERS_CURRENT, ORDERS_LEGACY), "order_family", strict)
 
 
 def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
