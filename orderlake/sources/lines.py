@@ -66,7 +66,9 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
         .select("_split", (F.col("_offset") - F.col("_first") + 1).alias("_shift"))
     )
     tail = _path_tail(root)
-    path = F.url_decode(F.col("_path"))
+    # File URIs percent-encode spaces, '%' and non-ASCII names but keep '+',
+    # which form decoding would turn into a space.
+    path = F.url_decode(F.regexp_replace(F.col("_path"), r"\+", "%2B"))
     return (
         raw.join(splits, "_split")
         .select(

@@ -52,3 +52,11 @@ def test_line_numbers_across_splits(spark, scratch):
         assert bad == 0 and text.count() == n
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_names_with_spaces_and_chinese(spark, scratch):
+    root = os.path.join(scratch, "导出 目录")
+    _write(root, "orders/2022 年/订单 a+b%.csv", ["x,甲公司,x", "y,乙公司,y"])
+    lines = read_export_files(spark, root)
+    assert rows_of(lines, ["file_path", "line_no"]) == Counter(
+        {("orders/2022 年/订单 a+b%.csv", 1): 1, ("orders/2022 年/订单 a+b%.csv", 2): 1})
