@@ -9,6 +9,7 @@ from a directory tree of files with :func:`read_export_files`.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,9 +84,15 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
 def _path_tail(root: str) -> str:
     """The root folder without scheme or authority, ending in '/', as it
     appears inside the scanned file URIs."""
-    tail = root.split("://", 1)[1] if "://" in root else root.split(":", 1)[-1]
     if "://" in root:
+        tail = root.split("://", 1)[1]
         tail = tail[tail.find("/"):] if "/" in tail else "/"
+    elif ":" in root.split("/", 1)[0]:
+        tail = root.split(":", 1)[1]
+    else:
+        # A plain local path; Spark resolves a relative one against the
+        # working directory, and so does abspath.
+        tail = os.path.abspath(root)
     return tail.rstrip("/") + "/"
 
 

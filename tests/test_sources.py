@@ -60,3 +60,10 @@ def test_names_with_spaces_and_chinese(spark, scratch):
     lines = read_export_files(spark, root)
     assert rows_of(lines, ["file_path", "line_no"]) == Counter(
         {("orders/2022 年/订单 a+b%.csv", 1): 1, ("orders/2022 年/订单 a+b%.csv", 2): 1})
+
+
+def test_relative_root(spark, scratch):
+    root = os.path.join(scratch, "rel")
+    _write(root, "orders/a.csv", ["x,甲公司,x"])
+    lines = read_export_files(spark, os.path.relpath(root))
+    assert rows_of(lines, ["file_path", "line_no"]) == Counter({("orders/a.csv", 1): 1})
