@@ -77,6 +77,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.rejected_records(read(spark, data_dir, "order_files"))
 
 
+def order_rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.rejects_by_day(read(spark, data_dir, "order_files"))
+
+
 def list_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.list_order_dates(read(spark, data_dir, "order_files"))
 

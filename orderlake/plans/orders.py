@@ -86,6 +86,14 @@ def rejected_records(order_files: DataFrame, layouts: Sequence[Layout] = ORDER_L
             .select("file_path", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")))
 
 
+def rejects_by_day(order_files: DataFrame) -> DataFrame:
+    """Rejected order lines per delivery day and reason, with the number of
+    files they came from, to spot an export run that went wrong."""
+    return (order_lines(order_files).where(F.col("status").isin(SHORT_ROW, EMPTY_KEY))
+            .groupBy(F.to_date("delivered_at").alias("delivery_date"), F.col("status").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_path").alias("files")))
+
+
 def accepted_order_lines(order_files: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS,
                          strict: bool = False) -> DataFrame:
     """Accepted lines keyed for the store: row_key, the order columns and the

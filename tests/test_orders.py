@@ -144,3 +144,17 @@ def test_load_job_refuses_its_input(spark, small_dir):
     with pytest.raises(ValueError):
         write_table(jobs.all_orders(spark, small_dir), f"{small_dir}/order_files.parquet",
                     [f"{small_dir}/order_files.parquet"])
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rejects_by_day(spark, request, which):
+    data = request.getfixturevalue(which)
+    lines = _decoded(spark, f"{data}/order_files.parquet")
+    per = {}
+    for r in brute.classify_orders(lines):
+        if r["status"] in ("short_row", "empty_key"):
+            key = (r["delivered_at"].date(), r["status"])
+            n, files = per.get(key, (0, set()))
+            per[key] = (n + 1, files | {r["file_path"]})
+    expected = Counter((d, s, n, len(f)) for (d, s), (n, f) in per.items())
+    assert rows_of(jobs.order_rejects_by_day(spark, data)) == expected
