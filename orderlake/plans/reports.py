@@ -85,20 +85,25 @@ def order_change_log(accepted: DataFrame, run_lines: int = RUN_LINES) -> DataFra
     to give each run its offset and the line before it.
     """
     run_key = ["order_id", "delivered_at", "file_path", "_run"]
+    lines = accepted.withColumn("_run", F.floor((F.col("line_no") - 1) / run_lines))
     in_run = Window.partitionBy(*run_key).orderBy("line_no")
-    whole_run = Window.partitionBy(*run_key)
-    local = accepted.withColumn("_run", F.floor((F.col("line_no") - 1) / run_lines)).select(
+    local = lines.select(
         *run_key, *ORDER_COLUMNS,
         F.row_number().over(in_run).alias("_pos"),
-        F.count(F.lit(1)).over(whole_run).alias("_size"),
         *[F.lag(c).over(in_run).alias(f"_prev_{c}") for c in ORDER_COLUMNS],
     )
+    # One row per run, aggregated partially before its shuffle, so the lines
+    # themselves are shuffled only once (for ``local``).
     run_order = Window.partitionBy("order_id").orderBy("delivered_at", "file_path", "_run")
-    runs = local.where(F.col("_pos") == F.col("_size")).select(
-        *run_key,
-        F.coalesce(F.sum("_size").over(run_order.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.lag(F.struct(*ORDER_COLUMNS)).over(run_order).alias("_before"),
+    runs = (
+        lines.groupBy(*run_key)
+        .agg(F.count(F.lit(1)).alias("_size"), F.max_by(F.struct(*ORDER_COLUMNS), "line_no").alias("_last"))
+        .select(
+            *run_key,
+            F.coalesce(F.sum("_size").over(run_order.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("_offset"),
+            F.lag("_last").over(run_order).alias("_before"),
+        )
     )
     steps = local.join(runs, run_key).select(
         "order_id", "delivered_at", (F.col("_offset") + F.col("_pos")).cast("int").alias("seq"),
