@@ -26,10 +26,12 @@ INPUT_TABLES = ("order_files", "ledger_files", "survey_files", "complaint_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of input table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table, with the session flags the jobs need set."""
     sess.configure(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -41,85 +43,105 @@ def _inputs(data_dir: str, *names: str) -> list[str]:
 # --- scans and bindings -------------------------------------------------------
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order export line as its comma-separated fields."""
     return line_src.scan_delimited(read(spark, data_dir, "order_files"))
 
 
 def scan_tree(spark: SparkSession, data_dir: str, root: str = "orders/",
               exclude: tuple[str, ...] = ("orders/legacy/",)) -> DataFrame:
+    """Decoded lines of the order files under ``root``, outside the excluded subtrees."""
     return line_src.scan_tree(read(spark, data_dir, "order_files"), root, exclude)
 
 
 def scan_keyed(spark: SparkSession, data_dir: str, families: list[str] | None = None) -> DataFrame:
+    """The newest value of every stored cell, optionally of some families only."""
     return store_src.scan_keyed(read(spark, data_dir, "store_cells"), families)
 
 
 def orders_current_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight order fields of every current-layout line wide enough."""
     return orders.orders_current_layout(read(spark, data_dir, "order_files"))
 
 
 def orders_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight order fields of every legacy-layout line wide enough."""
     return orders.orders_legacy_layout(read(spark, data_dir, "order_files"))
 
 
 def union_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound order rows of both layouts with their layout name, all kept."""
     return orders.union_orders(read(spark, data_dir, "order_files"))
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound order rows without header lines."""
     return orders.order_rows_without_headers(read(spark, data_dir, "order_files"))
 
 
 def with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows with an ID, keyed by the reversed ID."""
     return orders.keyed_order_rows(read(spark, data_dir, "order_files"))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that cannot be loaded, with the reason."""
     return orders.rejected_records(read(spark, data_dir, "order_files"))
 
 
 def order_rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected order lines per delivery day and reason."""
     return orders.rejects_by_day(read(spark, data_dir, "order_files"))
 
 
 def list_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date text of every current-layout order line."""
     return orders.list_order_dates(read(spark, data_dir, "order_files"))
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 11 summary fields of every ledger line with at least 45 fields."""
     return ledger.ledger_summary(read(spark, data_dir, "ledger_files"))
 
 
 def ledger_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 58 named detail fields of every ledger line with at least 84 fields."""
     return ledger.ledger_detail(read(spark, data_dir, "ledger_files"))
 
 
 def read_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveys of both layouts read as CSV: company, overall feeling, survey date."""
     return (feedback_src.read_satisfaction(read(spark, data_dir, "survey_files"))
             .select("file_path", "company", "overall_feeling", "survey_date"))
 
 
 def read_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints of both layouts read as CSV: date, company, product."""
     return (feedback_src.read_complaints(read(spark, data_dir, "complaint_files"))
             .select("file_path", "complaint_date", "company", "complaint_product"))
 
 
 def satisfaction_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company, overall feeling and date of full survey lines by plain comma split."""
     return feedback_src.satisfaction_wide(read(spark, data_dir, "survey_files"))
 
 
 def complaints_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, company and product of full complaint lines by plain comma split."""
     return feedback_src.complaints_wide(read(spark, data_dir, "complaint_files"))
 
 
 def clean_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered surveys."""
     return fb.clean_satisfaction(read_satisfaction(spark, data_dir))
 
 
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints naming a company and a real product."""
     return fb.clean_complaints(read_complaints(spark, data_dir))
 
 
 def undecodable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all four exports that are not valid GBK."""
     names = ("order_files", "ledger_files", "survey_files", "complaint_files")
     return line_src.undecodable_lines({n: read(spark, data_dir, n) for n in names})
 
@@ -205,11 +227,13 @@ def company_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies of the stored orders."""
     return store.distinct_companies(
         store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
 
 
 def distinct_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product types of the stored orders."""
     return store.distinct_product_types(
         store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
 
@@ -232,18 +256,22 @@ def merge_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_only_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store keys with ledger data but no order line."""
     return store.ledger_only_keys(_merged(spark, data_dir))
 
 
 def order_only_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored order lines with no ledger data."""
     return store.order_only_keys(_merged(spark, data_dir))
 
 
 def order_ledger_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose order and ledger company names differ beyond surrounding spaces."""
     return store.order_ledger_mismatch(_merged(spark, data_dir))
 
 
 def stored_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header lines that a load stored as orders."""
     return store.stored_header_rows(all_orders(spark, data_dir))
 
 
@@ -255,18 +283,22 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_counts_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored order keys per company and product type."""
     return ratings.order_counts_by_pair(all_orders(spark, data_dir))
 
 
 def company_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's valid survey scores: count, sum and mean."""
     return fb.company_satisfaction(clean_satisfaction(spark, data_dir))
 
 
 def complaint_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean complaints per ordered company and product type."""
     return ratings.complaint_penalty(_pairs(spark, data_dir), clean_complaints(spark, data_dir))
 
 
 def adjusted_ratings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted ratings as a lazy plan, without writing them."""
     return ratings.adjusted_ratings(all_orders(spark, data_dir), clean_satisfaction(spark, data_dir),
                                     clean_complaints(spark, data_dir))
 
@@ -292,6 +324,7 @@ def generate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def companies_without_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering companies with no valid score and no clean complaint."""
     companies = store.distinct_companies(
         store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
     return ratings.companies_without_feedback(companies, clean_satisfaction(spark, data_dir),
@@ -299,10 +332,12 @@ def companies_without_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean complaints about pairs that were never ordered."""
     return ratings.unmatched_complaints(_pairs(spark, data_dir), clean_complaints(spark, data_dir))
 
 
 def complaint_rate_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints against order keys per product type."""
     return ratings.complaint_rate_by_product_type(all_orders(spark, data_dir), clean_complaints(spark, data_dir))
 
 
@@ -315,61 +350,75 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order file: line classes, accepted lines and the ones later superseded."""
     order_files = read(spark, data_dir, "order_files")
     loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"))
     return reports.load_audit(orders.order_lines(order_files), loaded)
 
 
 def ledger_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines a family load cannot take, per family, with the reason."""
     return ledger.ledger_rejected_records(read(spark, data_dir, "ledger_files"))
 
 
 def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order keys and companies per order month and product type."""
     return reports.orders_by_month(all_orders(spark, data_dir))
 
 
 def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger file: lines by class, from too short to detail-ready."""
     return ledger.ledger_load_audit(read(spark, data_dir, "ledger_files"))
 
 
 def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted order lines delivered long after their date, or with an unreadable date."""
     return reports.late_order_lines(_accepted(spark, data_dir))
 
 
 def duplicate_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order IDs accepted more than once, and whether the deliveries disagree."""
     return reports.duplicate_order_deliveries(_accepted(spark, data_dir))
 
 
 def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order ID, each field change between consecutive deliveries."""
     return reports.order_change_log(_accepted(spark, data_dir))
 
 
 def pair_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivery and line count per company and product type."""
     return reports.pair_first_seen(_accepted(spark, data_dir))
 
 
 def product_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product type spellings that differ only in case or surrounding spaces."""
     return reports.product_type_variants(all_orders(spark, data_dir).select("product_type"),
                                          clean_complaints(spark, data_dir).select("complaint_product"))
 
 
 def quoted_comma_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose quoted commas make a plain split disagree with CSV."""
     return reports.quoted_comma_lines(read(spark, data_dir, "order_files"))
 
 
 def survey_score_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each overall-feeling text, its surveys, and whether ratings can use it."""
     return reports.survey_score_values(read_satisfaction(spark, data_dir))
 
 
 def subscriptions_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions and monthly revenue per resource pool and order status."""
     return reports.subscriptions_by_status(_ledger_family(spark, data_dir, DETAIL_FAMILY))
 
 
 def manager_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and subscriptions per account manager."""
     return reports.manager_portfolio(_ledger_family(spark, data_dir, SUMMARY_FAMILY))
 
 
 def orders_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order keys, product types and share of all keys per company."""
     sess.work_dir(spark)
     return reports.orders_per_company(all_orders(spark, data_dir))
 
@@ -397,14 +446,17 @@ def incremental_order_upsert(spark: SparkSession, data_dir: str, cutoff: str = D
 # --- estimates ----------------------------------------------------------------
 
 def approx_distinct_companies_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct companies per product type."""
     return estimates.distinct_companies_by_type(all_orders(spark, data_dir))
 
 
 def approx_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct ordered company and product type pairs."""
     return estimates.pair_count(all_orders(spark, data_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of the adjusted ratings."""
     return estimates.rating_quantiles(adjusted_ratings_plan(spark, data_dir))
 
 
