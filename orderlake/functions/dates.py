@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # The three date forms the exports use: YYYY-MM-DD, YYYY/M/D with one or two
 # digits for month and day, and YYYYMMDD. ASCII digits only, nothing trimmed.
-_DASHED = r"^(\d{4})-(\d{2})-(\d{2})$"
-_SLASHED = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
+_DASHED = r"^(\d{4})-(\d{2})-(\d{2})\z"
+_SLASHED = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
+_COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"
 
 
 def _from_parts(text: Column, pattern: str) -> Column:

@@ -57,8 +57,9 @@ def strip_white(text: Column | str) -> Column:
 
 # A field that opens with a double quote runs to the next quote that is followed
 # by a comma or the end of the line ("" inside is an escaped quote); an unclosed
-# quote runs to the end of the line.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*(?:"(?=,|$)|$)'
+# quote runs to the end of the line. Possessive repeats keep the match from
+# recursing, so a field may be as long as it likes.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+(?:"(?=,|$)|$)'
 
 
 def csv_field_count(text: Column | str) -> Column:

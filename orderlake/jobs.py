@@ -16,6 +16,7 @@ from orderlake import session as sess
 from orderlake.functions import parse_export_date
 from orderlake.layouts import DETAIL_FAMILY, ORDERS_CURRENT, ORDERS_LEGACY, SUMMARY_FAMILY
 from orderlake.operators import feedback as fb
+from orderlake.operators.upsert import VERSION_COLUMNS, latest_per_key
 from orderlake.plans import estimates, ledger, orders, ratings, recommend, reports, store, views
 from orderlake.sinks import write_table
 from orderlake.sources import feedback as feedback_src
@@ -352,8 +353,8 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order file: line classes, accepted lines and the ones later superseded."""
     order_files = read(spark, data_dir, "order_files")
-    loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"))
-    return reports.load_audit(orders.order_lines(order_files), loaded)
+    winners = latest_per_key(orders.accepted_order_lines(order_files), "row_key", VERSION_COLUMNS)
+    return reports.load_audit(orders.order_lines(order_files), winners)
 
 
 def ledger_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,6 +498,7 @@ def recommendation_holdout_eval(spark: SparkSession, data_dir: str, n: int = rec
     """Hold out each company's orders of its latest order date, train on the
     rest, and measure how many new held-out pairs the top-n recommends."""
     family = all_orders(spark, data_dir)
+    family = write_table(family, sess.new_table_path(spark, "holdout_orders"), _inputs(data_dir, *INPUT_TABLES))
     held = recommend.latest_orders(family, parse_export_date("order_date"))
     kept = family.join(held.select("row_key"), "row_key", "left_anti")
     rated = ratings.adjusted_ratings(kept, clean_satisfaction(spark, data_dir), clean_complaints(spark, data_dir))

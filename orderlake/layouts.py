@@ -39,12 +39,13 @@ NO_PRODUCT = "无"
 ORDER_COLUMNS = ("company", "city", "phone", "order_id", "product_type", "product",
                  "resource_pool", "order_date")
 
+# Any order file outside the legacy folder has the current layout, so no line goes uncounted.
 ORDERS_CURRENT = Layout(
     name="current", width=12,
     fields=(("company", 1), ("city", 3), ("phone", 4), ("order_id", 6), ("product_type", 8),
             ("product", 9), ("resource_pool", 10), ("order_date", 11)),
     key="order_id", header_column="company", header_text=COMPANY_HEADER,
-    prefixes=("orders/",), excludes=("orders/legacy/",),
+    prefixes=("",), excludes=("orders/legacy/",),
 )
 
 ORDERS_LEGACY = Layout(

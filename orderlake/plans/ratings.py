@@ -77,7 +77,7 @@ def companies_without_feedback(companies: DataFrame, clean_surveys: DataFrame,
                                clean_complaints: DataFrame) -> DataFrame:
     """Ordering companies with no valid survey score and no clean complaint."""
     scored = company_satisfaction(clean_surveys).select("company")
-    complained = clean_complaints.select("company")
+    complained = clean_complaints.select("company").distinct()
     return (companies.where(F.col("company").isNotNull())
             .join(scored, "company", "left_anti")
             .join(complained, "company", "left_anti"))

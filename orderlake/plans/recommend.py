@@ -9,6 +9,7 @@ sides are numbered once and the mappings kept as tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -65,17 +66,26 @@ def fit(training: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     return als.fit(training)
 
 
+def _candidates(model: ALSModel, training: DataFrame, n: int) -> DataFrame:
+    rated = (training.groupBy("company_id").agg(F.count("*").alias("rated"))
+             .select("company_id", F.ceil(F.log2("rated")).cast("int").alias("power")).checkpoint())
+    powers = sorted(r.power for r in rated.select("power").distinct().collect())
+    groups = [model.recommendForUserSubset(rated.where(F.col("power") == p).select("company_id"), n + 2 ** p)
+              for p in powers]
+    return reduce(DataFrame.union, groups) if groups else model.recommendForAllUsers(n)
+
+
 def recommend(model: ALSModel, training: DataFrame, company_ids: DataFrame, type_ids: DataFrame,
               n: int = TOP_N) -> DataFrame:
     """Up to ``n`` product types per company that it has not rated, ranked
     1, 2, ... by descending score (ties by product type).
 
-    MLlib's blocked top-k asks for ``n`` plus the most types any company has
-    rated, so removing rated types still leaves ``n`` whenever the catalogue
-    allows; the per-company group is bounded by that number.
+    MLlib's blocked top-k returns rated types too, so a company needs ``n`` more
+    candidates than it has ratings. Companies are asked for in groups whose
+    rating counts lie between two powers of two: candidates stay within ``n``
+    per company plus twice the ratings, however much the busiest company ordered.
     """
-    most_rated = training.groupBy("company_id").count().agg(F.max("count")).first()[0] or 0
-    candidates = (model.recommendForAllUsers(n + int(most_rated))
+    candidates = (_candidates(model, training, n)
                   .select("company_id", F.explode("recommendations").alias("r"))
                   .select("company_id", F.col("r.type_id").alias("type_id"),
                           F.col("r.rating").cast("double").alias("score")))
@@ -113,7 +123,7 @@ def holdout_eval(train_ratings: DataFrame, held_out_pairs: DataFrame, recommenda
     """Recall at n of held-out pairs that are new to the training ratings.
 
     One row: companies (with at least one new held-out pair), held_out, hits,
-    recall = hits / held_out, and n.
+    recall = hits / held_out (NULL if nothing new was held out), and n.
     """
     new_pairs = (held_out_pairs.select("company", "product_type").distinct()
                  .join(train_ratings.select("company", "product_type"), ["company", "product_type"], "left_anti"))
@@ -123,4 +133,4 @@ def holdout_eval(train_ratings: DataFrame, held_out_pairs: DataFrame, recommenda
         F.count_distinct("company").alias("companies"),
         F.count(F.lit(1)).alias("held_out"),
         F.count("_hit").alias("hits"),
-    ).withColumn("recall", F.col("hits") / F.col("held_out")).withColumn("n", F.lit(n))
+    ).withColumn("recall", F.try_divide("hits", "held_out")).withColumn("n", F.lit(n))

@@ -168,19 +168,23 @@ def survey_score_values(surveys: DataFrame) -> DataFrame:
 
 
 # A plain decimal number: optional minus, digits, optional fraction.
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_USUAL_DECIMAL = r"^-?[0-9]{1,18}(\.[0-9]{1,10})?\z"
 
 
 def subscriptions_by_status(detail: DataFrame) -> DataFrame:
     """Subscriptions and summed monthly revenue per (resource pool, order status).
 
-    Revenue is summed as a wide decimal, so the total does not depend on the
-    order in which tasks add up, and converted to double at the end.
+    Amounts of usual length are summed as decimals, so the total does not depend on
+    the order in which tasks add up; longer ones are added as doubles.
     """
-    revenue = F.when(F.col("est_month_revenue").rlike(_PLAIN_DECIMAL),
-                     F.col("est_month_revenue").try_cast("decimal(38,10)"))
+    amount = F.col("est_month_revenue")
+    exact = F.sum(F.when(amount.rlike(_USUAL_DECIMAL), amount.try_cast("decimal(38,10)"))).cast("double")
+    long = F.sum(F.when(amount.rlike(_PLAIN_DECIMAL) & ~amount.rlike(_USUAL_DECIMAL), amount.cast("double")))
     return (detail.groupBy("resource_pool_name", "order_status")
-            .agg(F.count(F.lit(1)).alias("subscriptions"), F.sum(revenue).cast("double").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("subscriptions"), exact.alias("exact"), long.alias("long"))
+            .select("resource_pool_name", "order_status", "subscriptions",
+                    F.coalesce(F.col("exact") + F.col("long"), "exact", "long").alias("revenue")))
 
 
 def manager_portfolio(summary: DataFrame) -> DataFrame:

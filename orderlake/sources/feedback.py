@@ -43,7 +43,7 @@ def read_csv_lines(lines: DataFrame, layouts: Sequence[Layout], columns: Sequenc
     parsed = (
         decode_lines(lines.where(in_any & (F.col("line_no") > 1)))
         .where(F.col("text") != "")
-        .withColumn("_csv", F.from_csv(F.col("text"), schema))
+        .withColumn("_csv", F.from_csv(F.col("text"), schema, {"escape": '"'}))
     )
     bound = []
     for name in columns:

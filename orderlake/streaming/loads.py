@@ -98,6 +98,16 @@ def current_family(spark: SparkSession, table_dir: str, initial: DataFrame, key:
     return upsert_latest(family, later, key, columns)
 
 
+def _write_manifest(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Record the table version after a batch: its base (NULL: the initial family) and deltas."""
+    root = table_dir.rstrip("/")
+    base = max((b for b in _complete(spark, f"{root}/base", VERSION_PREFIX) if b <= batch_id), default=None)
+    deltas = [d for d in _complete(spark, f"{root}/delta", BATCH_PREFIX)
+              if d <= batch_id and (base is None or d > base)]
+    (spark.createDataFrame([(batch_id, base, deltas)], "batch long, base long, deltas array<long>")
+     .coalesce(1).write.mode("overwrite").json(f"{root}/manifest/{BATCH_PREFIX}{batch_id}"))
+
+
 def _family_batches(table_dir: str, initial: Callable[[], DataFrame], key: str, columns: Sequence[str],
                     accepted: Callable[[DataFrame], DataFrame],
                     rejects: Callable[[DataFrame], DataFrame] | None, compact_every: int):
@@ -109,9 +119,12 @@ def _family_batches(table_dir: str, initial: Callable[[], DataFrame], key: str,
         winners = latest_per_key(accepted(batch), key, VERSION_COLUMNS).select(key, *columns[1:],
                                                                               *VERSION_COLUMNS)
         winners.write.mode("overwrite").parquet(_delta_path(table_dir, batch_id))
-        if (batch_id + 1) % compact_every == 0:
+        # A replayed batch finds its base complete, and may be reading it.
+        base_dir = f"{table_dir.rstrip('/')}/base"
+        if (batch_id + 1) % compact_every == 0 and batch_id not in _complete(spark, base_dir, VERSION_PREFIX):
             merged = current_family(spark, table_dir, initial(), key, columns, upto=batch_id)
             merged.write.mode("overwrite").parquet(_base_path(table_dir, batch_id))
+        _write_manifest(spark, table_dir, batch_id)
     return run
 
 
