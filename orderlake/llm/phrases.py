@@ -26,21 +26,22 @@ def phrases(text: str) -> set[str]:
     start, size, end = 0, 1, len(text)
     while start < end:
         # Every beginning of a phrase is a phrase, so the search may start at any length.
-        if text[start:start + size] in seen:
-            size += 1
-            while text[start:start + size] in seen and start + size < end:
+        piece = text[start:start + size]
+        if piece in seen:
+            while piece in seen and start + size < end:
                 size += 1
+                piece = text[start:start + size]
         else:
-            while size > 1 and text[start:start + size - 1] not in seen:
-                size -= 1
-        seen.add(text[start:start + size])
+            while size > 1 and (shorter := piece[:-1]) not in seen:
+                piece, size = shorter, size - 1
+        seen.add(piece)
         start += size
     return seen
 
 
 def signature(text: str) -> np.ndarray:
     """The ``HASHES`` smallest 32-bit hashes of the text's phrases, in order."""
-    found = [p.encode("utf-8", "surrogatepass") for p in phrases(text)]
+    found = phrases(text)
     hashes = np.unique(np.fromiter(map(xxhash.xxh32_intdigest, found), np.uint32, len(found)))
     return hashes[:HASHES]
 
