@@ -25,7 +25,7 @@ ROUNDS = 3
 PIECE_LETTERS = 6
 # Longer runs of letters are scored in parts of this length, which keeps probabilities in range.
 RUN_LETTERS = 32
-CACHED = 200_000
+CACHED = 500_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -41,6 +41,8 @@ def read_pieces(path: str) -> list[str]:
 
 def letter_runs(word: str) -> list[str]:
     """The runs of letters in a word, in lower case, each after a space."""
+    if len(word) < RUN_LETTERS and word.isalpha():
+        return [f" {word.lower()}"]
     return [f" {run}"[at:at + RUN_LETTERS] for run in _LETTERS.findall(word.lower())
             for at in range(0, len(run) + 1, RUN_LETTERS)]
 
@@ -70,10 +72,17 @@ class Pieces:
             found[sizes == place] = hashes[sizes == place]
         self.order = np.append(np.argsort(found), len(pieces)).astype(np.int32)
         self.keys = np.append(np.sort(found), np.uint64(0))
+        # Most letters in a row are no piece; a small table rules most of those out.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[found >> np.uint64(44)] = True
 
     def find(self, hashes: np.ndarray, missing: int) -> np.ndarray:
-        at = np.searchsorted(self.keys[:-1], hashes)
-        return np.where(self.keys[at] == hashes, self.order[at] + 1, missing)
+        out = np.full(hashes.shape, missing, np.int32)
+        rest = np.nonzero(self.maybe[hashes >> np.uint64(44)])
+        likely = hashes[rest]
+        at = np.searchsorted(self.keys[:-1], likely)
+        out[rest] = np.where(self.keys[at] == likely, self.order[at] + 1, missing)
+        return out
 
 
 class Lattice:
@@ -149,8 +158,7 @@ class Model:
             known.update(zip(ordered, range(len(table), len(table) + len(ordered)), strict=True))
             table = np.concatenate([table, *rows])
 
-        def one(text: str | None) -> tuple[str, float]:
-            words = (text or "").split()
+        def one(words: list[str]) -> tuple[str, float]:
             total = np.zeros(width + 1)
             for at in range(0, len(words), 1 << 15):
                 part = words[at:at + (1 << 15)]
@@ -167,10 +175,14 @@ class Model:
 
         def score(texts: list) -> list[tuple[str, float]]:
             # One lattice for the new words of many texts is far cheaper than one per text.
-            new = set().union(*(t.split() for t in texts if t)).difference(known)
-            if 0 < len(new) <= CACHED:
-                learn(new)
-            return [one(t) for t in texts]
+            out: list[tuple[str, float]] = []
+            for at in range(0, len(texts), 500):
+                own = [(t or "").split() for t in texts[at:at + 500]]
+                new = set().union(*own).difference(known)
+                if 0 < len(new) <= CACHED:
+                    learn(new)
+                out.extend(map(one, own))
+            return out
         return score
 
 
@@ -182,9 +194,12 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
     the piece tables, languages times vocabulary, come to the driver.
     """
     usable = labelled.where("lang is not null and text is not null")
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct())
+    order = W.partitionBy("lang").orderBy("draw")
+    # The last draw taken, per language; by it the texts are chosen where they are read.
+    cuts = (usable.select("lang", F.xxhash64("doc_id").alias("draw")).withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("lang").agg(F.max("draw")).collect())
+    last = F.create_map(*(F.lit(x) for cut in cuts for x in cut)) if cuts else F.create_map().cast("map<string,bigint>")
+    chosen = usable.where(F.xxhash64("doc_id") <= F.element_at(last, F.col("lang")))
 
     def count():
         def step(rows: dict) -> dict:
@@ -195,7 +210,7 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
                         found[lang, run] += n
             return {"lang": [k[0] for k in found], "run": [k[1] for k in found], "n": list(found.values())}
         return step
-    runs = saved(map_batches(usable.join(chosen, "doc_id", "left_semi").select("lang", "text"), count,
+    runs = saved(map_batches(chosen.select("lang", "text"), count,
                              "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")))
     languages = [r.lang for r in runs.select("lang").distinct().orderBy("lang").collect()]
     rows = len(pieces) + 2
