@@ -5,6 +5,10 @@ Each job takes a session and the folder that holds the line tables
 and the store's cells (``store_cells``), each as ``<name>.parquet``, and
 returns a DataFrame. Jobs whose purpose is to produce a table write it as a
 new version under the session's work folder and return it read back.
+
+:func:`refresh_store` loads all exports into one lasting store. With the session setting
+``orderlake.store`` naming its folder, every job that needs loaded orders or
+subscriptions reads them there, without the exports.
 """
 
 from __future__ import annotations
@@ -17,13 +21,26 @@ from orderlake.functions import parse_export_date
 from orderlake.layouts import DETAIL_FAMILY, ORDERS_CURRENT, ORDERS_LEGACY, SUMMARY_FAMILY
 from orderlake.operators import feedback as fb
 from orderlake.operators.upsert import VERSION_COLUMNS, latest_per_key
-from orderlake.plans import estimates, ledger, orders, ratings, recommend, reports, store, views
+from orderlake.plans import (
+    customers,
+    estimates,
+    lasting,
+    ledger,
+    orders,
+    ratings,
+    recommend,
+    reports,
+    rules,
+    store,
+    views,
+)
 from orderlake.sinks import write_table
 from orderlake.sources import feedback as feedback_src
 from orderlake.sources import lines as line_src
 from orderlake.sources import store as store_src
 
 INPUT_TABLES = ("order_files", "ledger_files", "survey_files", "complaint_files", "store_cells")
+STORE_SETTING = "orderlake.store"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,6 +54,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's cells: those of the lasting store if the session names one."""
+    folder = spark.conf.get(STORE_SETTING, None)
+    return lasting.read_cells(spark, folder) if folder else read(spark, data_dir, "store_cells")
+
+
 def _inputs(data_dir: str, *names: str) -> list[str]:
     return [table_path(data_dir, n) for n in names]
 
@@ -180,6 +203,8 @@ def load_all_orders(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order family as a lazy plan, for jobs that read it."""
+    if spark.conf.get(STORE_SETTING, None):
+        return orders.stored_orders(stored_cells(spark, data_dir))
     return orders.order_family(orders.load_orders(read(spark, data_dir, "order_files"),
                                                   read(spark, data_dir, "store_cells")))
 
@@ -206,17 +231,36 @@ def load_ledger_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    if spark.conf.get(STORE_SETTING, None):
+        return store_src.family_rows(stored_cells(spark, data_dir), family)
     loaded = ledger.load_ledger(read(spark, data_dir, "ledger_files"), read(spark, data_dir, "store_cells"),
                                 family)
     return ledger.family_columns(loaded, family)
 
 
+def refresh_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load all order and ledger exports into one store that later jobs read.
+
+    Writes the next version of the store at ``store_dir`` (a new one under the work folder
+    by default) and returns its cells. A store's first version starts from
+    ``store_cells``, each later one from the version before it.
+    """
+    folder = store_dir or sess.new_table_path(spark, "store")
+    sess.work_dir(spark)
+    order_files, ledger_files = read(spark, data_dir, "order_files"), read(spark, data_dir, "ledger_files")
+    before = lasting.read_cells(spark, folder)
+    cells = lasting.refresh(read(spark, data_dir, "store_cells") if before is None else before,
+                            order_files, ledger_files)
+    lasting.write_version(cells, lasting.rejects(order_files, ledger_files), folder)
+    return lasting.read_cells(spark, folder).select(*lasting.CELL_COLUMNS)
+
+
 # --- the store ----------------------------------------------------------------
 
 def order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order info of every store key, also exposed to every session of the
     application as the global view ``order_info``."""
-    info = store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells"))
+    info = store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir))
     views.register_order_view(info)
     return info
 
@@ -224,19 +268,19 @@ def order_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product types has each company ordered. The flagship query."""
     return store.company_product_pairs(
-        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+        store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
 
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of the stored orders."""
     return store.distinct_companies(
-        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+        store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
 
 
 def distinct_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product types of the stored orders."""
     return store.distinct_product_types(
-        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+        store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +324,7 @@ def stored_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.company_product_pairs(
-        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+        store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
 
 
 def order_counts_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +359,7 @@ def generate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     session and the raw feedback to this one, clean the feedback, list the
     pairs with SQL, rate each 0.0 and write the ratings table."""
     order_view = views.register_order_view(
-        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+        store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
     views.register_feedback_views(read_satisfaction(spark, data_dir), read_complaints(spark, data_dir))
     fb.clean_satisfaction(spark.table(views.SATISFACTION_VIEW)).createOrReplaceTempView("clean_satisfaction")
     fb.clean_complaints(spark.table(views.COMPLAINT_VIEW)).createOrReplaceTempView("clean_complaint")
@@ -327,7 +371,7 @@ def generate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def companies_without_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering companies with no valid score and no clean complaint."""
     companies = store.distinct_companies(
-        store.order_info(all_orders(spark, data_dir), read(spark, data_dir, "store_cells")))
+        store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
     return ratings.companies_without_feedback(companies, clean_satisfaction(spark, data_dir),
                                               clean_complaints(spark, data_dir))
 
@@ -343,6 +387,42 @@ def complaint_rate_by_product_type(spark: SparkSession, data_dir: str) -> DataFr
 
 
 
+# --- customers ----------------------------------------------------------------
+
+def resolve_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a company with the code of the customer it names."""
+    sess.work_dir(spark)
+    names = ("order_files", "ledger_files", "survey_files", "complaint_files")
+    counts = customers.company_counts(*(read(spark, data_dir, n) for n in names))
+    return customers.resolve_companies(counts.checkpoint())
+
+
+def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, subscriptions, revenue, satisfaction and complaints per customer."""
+    resolved = resolve_companies(spark, data_dir).checkpoint()
+    return customers.customer_overview(
+        resolved, all_orders(spark, data_dir), _ledger_family(spark, data_dir, DETAIL_FAMILY),
+        clean_satisfaction(spark, data_dir), clean_complaints(spark, data_dir))
+
+
+def manager_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommended product types with the account manager who should offer them."""
+    return customers.manager_call_list(recommend_products(spark, data_dir),
+                                       _ledger_family(spark, data_dir, SUMMARY_FAMILY))
+
+
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status and revenue each subscription had from when to when."""
+    return ledger.subscription_history(
+        ledger.accepted_ledger_lines(read(spark, data_dir, "ledger_files"), DETAIL_FAMILY))
+
+
+def product_type_rules(spark: SparkSession, data_dir: str, min_companies: int = rules.MIN_COMPANIES) -> DataFrame:
+    """Product types that companies order together more often than chance explains."""
+    pairs = write_table(ratings.non_null_pairs(_pairs(spark, data_dir)), sess.new_table_path(spark, "ordered_pairs"),
+                        _inputs(data_dir, *INPUT_TABLES))
+    return rules.product_type_rules(pairs, min_companies)
+
 
 # --- audits and profiles ------------------------------------------------------
 

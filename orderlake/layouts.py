@@ -184,3 +184,8 @@ SURVEY_WIDE = Layout("full", 16, SURVEY_FULL.fields, header_column="company",
                      header_text=COMPANY_HEADER, prefixes=("survey/full/",))
 COMPLAINT_WIDE = Layout("full", 11, COMPLAINT_FULL.fields, header_column="company",
                         header_text=COMPANY_HEADER, prefixes=("complaint/full/",))
+
+# Where the order and ledger exports name a company and its code, read as CSV.
+ORDER_COMPANY = Layout("current", 3, (("company", 1), ("code", 2)), prefixes=("",), excludes=("orders/legacy/",))
+LEGACY_ORDER_COMPANY = Layout("legacy", 5, (("company", 3), ("code", 4)), prefixes=("orders/legacy/",))
+LEDGER_COMPANY = Layout("ledger", 18, (("company", 16), ("code", 17)), prefixes=("",))

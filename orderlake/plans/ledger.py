@@ -7,7 +7,7 @@ to 83 fields loads into the summary family only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import row_key
@@ -85,3 +85,24 @@ def ledger_load_audit(ledger_files: DataFrame) -> DataFrame:
     return (lines.withColumn("_class", cls).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         *[F.count(F.when(F.col("_class") == c, 1)).alias(c) for c in classes]))
+
+
+def subscription_history(accepted: DataFrame) -> DataFrame:
+    """Per subscription, the periods in which its status and revenue stayed the same.
+
+    ``accepted`` holds the detail lines of all snapshots. Of a subscription's lines in
+    one delivery the last counts. A period runs from its first delivery to the next
+    period's; the last one is open (``valid_to`` NULL). A state that comes back starts a
+    new period, and a snapshot without the subscription ends none.
+
+    Lines are first reduced to one per subscription and delivery, with a partial
+    aggregate before the shuffle, so a window never holds more rows than deliveries.
+    """
+    state = F.struct("order_status", "est_month_revenue")
+    snapshots = (accepted.groupBy("subscription_id", "delivered_at")
+                 .agg(F.max_by(state, F.struct("file_path", "line_no")).alias("state")))
+    in_order = Window.partitionBy("subscription_id").orderBy("delivered_at")
+    return (snapshots.withColumn("before", F.lag("state").over(in_order))
+            .where(F.col("before").isNull() | (F.col("before") != F.col("state")))
+            .select("subscription_id", "state.*", F.col("delivered_at").alias("valid_from"),
+                    F.lead("delivered_at").over(in_order).alias("valid_to")))

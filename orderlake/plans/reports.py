@@ -7,7 +7,7 @@ lines does not concentrate work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_field_count, parse_export_date, strip_white, trim_spaces
@@ -172,19 +172,29 @@ _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _USUAL_DECIMAL = r"^-?[0-9]{1,18}(\.[0-9]{1,10})?\z"
 
 
-def subscriptions_by_status(detail: DataFrame) -> DataFrame:
-    """Subscriptions and summed monthly revenue per (resource pool, order status).
+def revenue_sums(amount: str = "est_month_revenue") -> tuple[Column, Column]:
+    """Aggregates that sum plain decimal amounts; other texts are skipped.
 
     Amounts of usual length are summed as decimals, so the total does not depend on
     the order in which tasks add up; longer ones are added as doubles.
     """
-    amount = F.col("est_month_revenue")
-    exact = F.sum(F.when(amount.rlike(_USUAL_DECIMAL), amount.try_cast("decimal(38,10)"))).cast("double")
-    long = F.sum(F.when(amount.rlike(_PLAIN_DECIMAL) & ~amount.rlike(_USUAL_DECIMAL), amount.cast("double")))
+    text = F.col(amount)
+    return (F.sum(F.when(text.rlike(_USUAL_DECIMAL), text.try_cast("decimal(38,10)"))),
+            F.sum(F.when(text.rlike(_PLAIN_DECIMAL) & ~text.rlike(_USUAL_DECIMAL), text.cast("double"))))
+
+
+def total_revenue(exact: Column, long: Column) -> Column:
+    """The two sums of :func:`revenue_sums` together, NULL if neither has an amount."""
+    return F.coalesce(exact.cast("double") + long, exact.cast("double"), long)
+
+
+def subscriptions_by_status(detail: DataFrame) -> DataFrame:
+    """Subscriptions and summed monthly revenue per (resource pool, order status)."""
+    exact, long = revenue_sums()
     return (detail.groupBy("resource_pool_name", "order_status")
             .agg(F.count(F.lit(1)).alias("subscriptions"), exact.alias("exact"), long.alias("long"))
             .select("resource_pool_name", "order_status", "subscriptions",
-                    F.coalesce(F.col("exact") + F.col("long"), "exact", "long").alias("revenue")))
+                    total_revenue(F.col("exact"), F.col("long")).alias("revenue")))
 
 
 def manager_portfolio(summary: DataFrame) -> DataFrame:

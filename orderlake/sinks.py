@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _norm(path: str) -> str:
@@ -29,3 +29,15 @@ def write_table(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> DataFra
             raise ValueError(f"refusing to write {path}: it is an input of the same job")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def complete_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """IDs of the complete (``_SUCCESS``) sub-folders ``<prefix><id>``, ascending."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [(status.getPath().getName(), status.getPath()) for status in fs.listStatus(root)]
+    return sorted(int(name[len(prefix):]) for name, at in names
+                  if name.startswith(prefix) and fs.exists(path(at, "_SUCCESS")))

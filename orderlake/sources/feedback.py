@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.layouts import (
@@ -28,12 +28,14 @@ from orderlake.operators.bind import bind_by_path
 from orderlake.sources.lines import decode_lines, path_in, split_lines
 
 
-def read_csv_lines(lines: DataFrame, layouts: Sequence[Layout], columns: Sequence[str]) -> DataFrame:
+def read_csv_lines(lines: DataFrame, layouts: Sequence[Layout], columns: Sequence[str],
+                   *kept: Column) -> DataFrame:
     """Parse feedback lines as CSV and bind each file with the layout of its folder.
 
     One JVM CSV parse per line (``from_csv``) with a schema as wide as the
     widest layout; each layout then picks its positions. Columns:
-    file_path, line_no, delivered_at, and ``columns``.
+    file_path, line_no, delivered_at, ``columns``, and ``kept`` expressions over the
+    decoded ``text``.
     """
     width = max(layout.width for layout in layouts)
     schema = ", ".join(f"f{i} string" for i in range(width))
@@ -52,7 +54,7 @@ def read_csv_lines(lines: DataFrame, layouts: Sequence[Layout], columns: Sequenc
             pos = dict(layout.fields)[name]
             value = F.when(path_in(layout), F.col(f"_csv.f{pos}")).otherwise(value)
         bound.append(value.alias(name))
-    return parsed.select("file_path", "line_no", "delivered_at", *bound)
+    return parsed.select("file_path", "line_no", "delivered_at", *bound, *kept)
 
 
 def read_satisfaction(survey_lines: DataFrame) -> DataFrame:

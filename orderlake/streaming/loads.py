@@ -31,6 +31,7 @@ from orderlake.layouts import DETAIL_FAMILY
 from orderlake.operators.feedback import clean_complaints
 from orderlake.operators.upsert import VERSION_COLUMNS, latest_per_key, upsert_latest
 from orderlake.plans import ledger, orders
+from orderlake.sinks import complete_versions
 from orderlake.sources.feedback import read_complaints
 from orderlake.sources.lines import LINE_SCHEMA
 
@@ -51,25 +52,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .parquet(landing_dir))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """IDs of the complete (``_SUCCESS``) sub-folders ``<prefix><id>``, ascending."""
-    fs, root, jvm = _fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(prefix):]))
-    return sorted(found)
-
-
 def version_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{batch_id}"
 
@@ -86,11 +68,11 @@ def current_family(spark: SparkSession, table_dir: str, initial: DataFrame, key:
                    columns: Sequence[str], upto: int | None = None) -> DataFrame:
     """The family after every delta (up to batch ``upto``): newest base, or
     ``initial`` if there is none yet, merged with the later deltas."""
-    bases = [b for b in _complete(spark, f"{table_dir.rstrip('/')}/base", VERSION_PREFIX)
+    bases = [b for b in complete_versions(spark, f"{table_dir.rstrip('/')}/base", VERSION_PREFIX)
              if upto is None or b <= upto]
     start = bases[-1] if bases else -1
     family = spark.read.parquet(_base_path(table_dir, start)) if bases else initial
-    deltas = [d for d in _complete(spark, f"{table_dir.rstrip('/')}/delta", BATCH_PREFIX)
+    deltas = [d for d in complete_versions(spark, f"{table_dir.rstrip('/')}/delta", BATCH_PREFIX)
               if d > start and (upto is None or d <= upto)]
     if not deltas:
         return family
@@ -101,8 +83,8 @@ def current_family(spark: SparkSession, table_dir: str, initial: DataFrame, key:
 def _write_manifest(spark: SparkSession, table_dir: str, batch_id: int) -> None:
     """Record the table version after a batch: its base (NULL: the initial family) and deltas."""
     root = table_dir.rstrip("/")
-    base = max((b for b in _complete(spark, f"{root}/base", VERSION_PREFIX) if b <= batch_id), default=None)
-    deltas = [d for d in _complete(spark, f"{root}/delta", BATCH_PREFIX)
+    base = max((b for b in complete_versions(spark, f"{root}/base", VERSION_PREFIX) if b <= batch_id), default=None)
+    deltas = [d for d in complete_versions(spark, f"{root}/delta", BATCH_PREFIX)
               if d <= batch_id and (base is None or d > base)]
     (spark.createDataFrame([(batch_id, base, deltas)], "batch long, base long, deltas array<long>")
      .coalesce(1).write.mode("overwrite").json(f"{root}/manifest/{BATCH_PREFIX}{batch_id}"))
@@ -121,7 +103,7 @@ def _family_batches(table_dir: str, initial: Callable[[], DataFrame], key: str,
         winners.write.mode("overwrite").parquet(_delta_path(table_dir, batch_id))
         # A replayed batch finds its base complete, and may be reading it.
         base_dir = f"{table_dir.rstrip('/')}/base"
-        if (batch_id + 1) % compact_every == 0 and batch_id not in _complete(spark, base_dir, VERSION_PREFIX):
+        if (batch_id + 1) % compact_every == 0 and batch_id not in complete_versions(spark, base_dir, VERSION_PREFIX):
             merged = current_family(spark, table_dir, initial(), key, columns, upto=batch_id)
             merged.write.mode("overwrite").parquet(_base_path(table_dir, batch_id))
         _write_manifest(spark, table_dir, batch_id)
@@ -204,5 +186,5 @@ def start_complaint_counts(spark: SparkSession, landing_dir: str, table_dir: str
 
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest complete complaint counts, or None before the first batch."""
-    versions = _complete(spark, table_dir, VERSION_PREFIX)
+    versions = complete_versions(spark, table_dir, VERSION_PREFIX)
     return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
