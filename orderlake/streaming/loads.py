@@ -2,9 +2,14 @@
 
 A landing folder receives line-table files (Parquet with the columns of
 :data:`orderlake.sources.lines.LINE_SCHEMA`), each holding the lines of one
-export file. Structured Streaming picks them up oldest first, one file per
+export file. Structured Streaming picks them up oldest first, a few files per
 micro-batch, and records its progress in a checkpoint folder.
 
+Where all exports already lie in one line table, the landing folder of a family load
+receives announcements instead: files with the columns of :data:`EXPORT_SCHEMA`, one
+row per export. A batch then reads the exports it names from the table, each whole
+and all in parallel.
+
 A family load keeps, under its table folder:
 
 * ``delta/batch=<id>``: the winning line per key of micro-batch ``id``, with
@@ -42,11 +47,13 @@ COMPACT_EVERY = 10
 # delivery order; taking a few files at once spreads the fixed cost of a
 # micro-batch (planning, offset and commit logs) over more lines.
 FILES_PER_BATCH = 8
+EXPORT_SCHEMA = "file_path string, delivered_at timestamp_ntz"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Line-table files of a landing folder as a stream, oldest first."""
-    return (spark.readStream.schema(LINE_SCHEMA)
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH,
+                   schema: str = LINE_SCHEMA) -> DataFrame:
+    """The files of a landing folder as a stream, oldest first."""
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")
             .parquet(landing_dir))
@@ -111,8 +118,12 @@ def _family_batches(table_dir: str, initial: Callable[[], DataFrame], key: str,
 
 
 def _start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, run, available_now: bool,
-           files_per_batch: int) -> StreamingQuery:
-    writer = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(run).option(
+           files_per_batch: int, lines: DataFrame | None) -> StreamingQuery:
+    def named(exports: DataFrame, batch_id: int) -> None:
+        run(lines.join(exports.distinct(), ["file_path", "delivered_at"], "left_semi"), batch_id)
+
+    stream = landing_stream(spark, landing_dir, files_per_batch, LINE_SCHEMA if lines is None else EXPORT_SCHEMA)
+    writer = stream.writeStream.foreachBatch(run if lines is None else named).option(
         "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -120,18 +131,20 @@ def _start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, run, avai
 
 def start_order_load(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                      stored_family: DataFrame, available_now: bool = True,
-                     compact_every: int = COMPACT_EVERY, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+                     compact_every: int = COMPACT_EVERY, files_per_batch: int = FILES_PER_BATCH,
+                     lines: DataFrame | None = None) -> StreamingQuery:
     """Upsert landing order files into the order family, file by file.
 
     Each batch is decoded, bound by folder layout, headers dropped, short and
     empty-key lines written to ``<table>/rejects`` with their reason, and the
     accepted lines' winners written as the batch's delta. ``stored_family``
     is the family before the first batch; read the result with
-    :func:`current_order_family`.
+    :func:`current_order_family`. With ``lines`` the landing folder holds
+    announcements of exports in that line table.
     """
     run = _family_batches(table_dir, lambda: stored_family, "row_key", orders.ORDER_TABLE_COLUMNS,
                           orders.accepted_order_lines, orders.rejected_records, compact_every)
-    return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch)
+    return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch, lines)
 
 
 def current_order_family(spark: SparkSession, table_dir: str, stored_family: DataFrame,
@@ -142,14 +155,16 @@ def current_order_family(spark: SparkSession, table_dir: str, stored_family: Dat
 
 def start_ledger_load(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                       stored_family: DataFrame, family: str = DETAIL_FAMILY, available_now: bool = True,
-                      compact_every: int = COMPACT_EVERY, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+                      compact_every: int = COMPACT_EVERY, files_per_batch: int = FILES_PER_BATCH,
+                      lines: DataFrame | None = None) -> StreamingQuery:
     """Upsert landing ledger snapshots into the detail (or summary) family,
-    quarantining lines too short for it or with an empty ID."""
+    quarantining lines too short for it or with an empty ID. ``lines`` as in
+    :func:`start_order_load`."""
     columns = ("row_key", *ledger.FAMILY_LAYOUTS[family].columns)
     run = _family_batches(table_dir, lambda: stored_family, "row_key", columns,
                           lambda batch: ledger.accepted_ledger_lines(batch, family),
                           lambda batch: ledger.rejected_ledger_lines(batch, family), compact_every)
-    return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch)
+    return _start(spark, landing_dir, checkpoint_dir, run, available_now, files_per_batch, lines)
 
 
 def current_ledger_family(spark: SparkSession, table_dir: str, stored_family: DataFrame,

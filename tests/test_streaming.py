@@ -52,6 +52,19 @@ def test_order_stream_with_restart_equals_batch(spark, scratch):
     assert rows_of(rejects, ["reason"]) == rows_of(orders.rejected_records(lines), ["reason"])
 
 
+def test_announced_exports_are_read_from_the_line_table(spark, scratch):
+    lines, stored = line_table(spark, FILES), _empty(spark)
+    for part in (list(FILES)[:1], list(FILES)[1:3], list(FILES)[3:]):
+        (lines.where(F.col("file_path").isin(part)).select("file_path", "delivered_at").distinct()
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/landing"))
+        loads.start_order_load(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/cp", stored,
+                               files_per_batch=1, compact_every=2, lines=lines).awaitTermination()
+    expected = orders.upsert_orders(stored, orders.accepted_order_lines(lines))
+    assert rows_of(loads.current_order_family(spark, f"{scratch}/table", stored)) == rows_of(expected)
+    first = spark.read.parquet(f"{scratch}/table/delta/batch=0")
+    assert {r.file_path for r in first.collect()} == {"orders/a.csv"}
+
+
 def test_replayed_batch_changes_nothing(spark, scratch):
     lines = line_table(spark, FILES)
     stored = _empty(spark)
