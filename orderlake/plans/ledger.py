@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import row_key
 from orderlake.layouts import DETAIL_FAMILY, LEDGER_DETAIL, LEDGER_SUMMARY, SUMMARY_FAMILY, Layout
 from orderlake.operators.bind import bind_by_path
-from orderlake.operators.quality import ACCEPTED, classify
+from orderlake.operators.quality import ACCEPTED, EMPTY_KEY, SHORT_ROW, classify
 from orderlake.operators.upsert import VERSION_COLUMNS, upsert_latest
 from orderlake.sources.lines import split_lines
 from orderlake.sources.store import family_rows
@@ -46,7 +46,7 @@ def accepted_ledger_lines(ledger_files: DataFrame, family: str) -> DataFrame:
 def rejected_ledger_lines(ledger_files: DataFrame, family: str) -> DataFrame:
     """Lines the family's load cannot take, with the reason (short_row or empty_key)."""
     layout = FAMILY_LAYOUTS[family]
-    return (_bound(ledger_files, layout).where(F.col("status").isin("short_row", "empty_key"))
+    return (_bound(ledger_files, layout).where(F.col("status").isin(SHORT_ROW, EMPTY_KEY))
             .select("file_path", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")))
 
 
@@ -54,9 +54,15 @@ def ledger_rejected_records(ledger_files: DataFrame) -> DataFrame:
     """Every ledger line a family load cannot take, once per family: the
     summary load needs 45 fields and the detail load 84, and both need a
     non-empty ID. Columns: family, file_path, line_no, line, reason."""
-    parts = [rejected_ledger_lines(ledger_files, family).select(F.lit(family).alias("family"), "*")
-             for family in (SUMMARY_FAMILY, DETAIL_FAMILY)]
-    return parts[0].unionByName(parts[1])
+    size, reasons = F.coalesce(F.size("fields"), F.lit(0)), []
+    for family, layout in FAMILY_LAYOUTS.items():
+        record_id = F.get("fields", F.lit(dict(layout.fields)[layout.key]))
+        reason = F.when(size < layout.width, SHORT_ROW).when(record_id == "", EMPTY_KEY)
+        reasons.append(F.struct(F.lit(family).alias("family"), reason.alias("reason")))
+    # Each line is read and decoded once for both families.
+    return (split_lines(ledger_files)
+            .select("file_path", "line_no", F.col("text").alias("line"), F.inline(F.array(*reasons)))
+            .where("reason is not null").select("family", "file_path", "line_no", "line", "reason"))
 
 
 def load_ledger(ledger_files: DataFrame, store_cells: DataFrame, family: str) -> DataFrame:

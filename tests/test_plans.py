@@ -25,3 +25,7 @@ def test_flagship_shuffles(spark, small_dir):
 def test_family_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(jobs.scan_keyed(spark, small_dir, ["C1"]))
     assert "PushedFilters: [In(family, [C1])]" in plan or "EqualTo(family,C1)" in plan
+
+
+def test_ledger_rejects_read_the_ledger_once(spark, small_dir):
+    assert _plan(jobs.ledger_rejected_records(spark, small_dir)).count("ledger_files.parquet") == 1
