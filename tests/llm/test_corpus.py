@@ -189,6 +189,36 @@ def test_license_notices(spark):
     assert licenses.find_licenses(docs, []).count() == 0
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+           "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+           "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+           "distribution.")
+    names = (" 3. Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+           "provided that the above copyright notice and this permission notice appear in all copies.")
+    short = "It is licensed under the GNU General Public License, version {}."
+    cases = [
+        (gnu.format("General Public License", "2"), {"GPL-2.0"}), (gnu.format("General Public License", "3"), {"GPL-3.0"}),
+        (gnu.format("Lesser General Public License", "2.1"), {"LGPL-2.1"}),
+        (gnu.format("Affero General Public License", "3"), {"AGPL-3.0"}),
+        (short.format(2), {"GPL-2.0"}), (short.format(9), set()), (short.format(2) + short.format(3), {"GPL-2.0", "GPL-3.0"}),
+        (bsd, {"BSD-2-Clause"}), (bsd + names, {"BSD-3-Clause"}), (isc, {"ISC"}),
+        ("Available under the terms of the Eclipse Public License v2.0.", {"EPL-2.0"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal", {"CC0-1.0"}),
+    ]
+    docs = spark.createDataFrame([(k, f"Some words.\n{text}\nMore.") for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {k: set() for k in range(len(cases))}
+    for r in licenses.find_licenses(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {k: expected for k, (_, expected) in enumerate(cases)}
+
+
 def test_patterns_find_further_identifiers(spark):
     # Invented numbers: valid phone numbers teach the pattern, the last ones have no standard form.
     known = [(k, f"Please call me: +1 (555) 010-{1000 + k} soon") for k in range(30)]
