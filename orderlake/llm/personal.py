@@ -25,6 +25,8 @@ CONFIDENT = 0.8
 SUPPORT = 8
 CONTEXT_WORDS, CONTEXT_CHARS = 2, 80
 IDENTIFIER_DIGITS, IDENTIFIER_CHARS = 6, 40
+# The most digits that a card number has, and the most characters of a mail address.
+MOST_DIGITS, ADDRESS_CHARS = 19, 254
 
 # Possessive repeats and fixed starting places keep the search linear in the text's length.
 _MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -34,7 +36,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+_MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_WORDY = re.compile(r"[^\W0-9]|@")
+_BETWEEN = re.compile(r"[^\w@,;:!?\n\r]*+")
+_AROUND = ".,;:!?()[]{}<>\"'|*#%&$"
 
 
 def _mails(text: str):
@@ -74,19 +79,54 @@ def spell(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def _bare(text: str, start: int, end: int) -> tuple[int, int]:
+    """The place without the signs around it; a bracket stays if its other half is inside."""
+    value = text[start:end].strip(_AROUND)
+    first = text.index(value, start)
+    last = first + len(value)
+    if first > start and text[first - 1] == "(" and ")" in value.partition("(")[0]:
+        first -= 1
+    if last < end and text[last] == ")" and "(" in value.rpartition(")")[2]:
+        last += 1
+    return first, last
+
+
+def _identifiers(text: str, taken: list[tuple[int, int]]):
+    """(start, end) of what may be an identifier and is no find by form.
+
+    That is a run of digits with spaces, brackets and signs between them, a word with
+    enough digits, or a word around an ``@``. ``taken`` has the finds by form, in order.
+    """
+    k, run, digits = 0, None, 0
+    for match in _MARKED.finditer(text):
+        word, (start, end) = match[0], match.span()
+        first, last = _bare(text, start, end)
+        while k < len(taken) and taken[k][1] <= first:
+            k += 1
+        free = k == len(taken) or taken[k][0] >= last
+        own = sum(c.isdigit() for c in word)
+        if run and free and not _WORDY.search(word) and digits + own <= MOST_DIGITS and end - run[0] <= IDENTIFIER_CHARS and (
+                digits < IDENTIFIER_DIGITS or word[0] not in "(+" and text[run[1] - 1] != ".") and (
+                text[run[1] - 1] not in ",;:!?" and _BETWEEN.fullmatch(text, run[1], start)):
+            run, digits = (run[0], end), digits + own
+            continue
+        if run and digits >= IDENTIFIER_DIGITS:
+            yield _bare(text, *run)
+        run = None
+        if free and not _WORDY.search(word):
+            run, digits = (start, end), own
+        elif free and (own >= IDENTIFIER_DIGITS or "@" in text[first + 1:last - 1]):
+            yield first, last
+    if run and digits >= IDENTIFIER_DIGITS:
+        yield _bare(text, *run)
+
+
 def _introduced(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     """Finds by form and other identifiers (kind null), with the words before each."""
     places = [(start, end, kind) for start, kind, end in base]
-    taken, k = sorted((start, end) for start, _, end in base), 0
-    for match in _NUMBERED.finditer(text) if _DIGIT.search(text) else ():
-        value = match[0].strip(".,;:!?()[]{}<>\"'|*#%&$")
-        if len(value) > IDENTIFIER_CHARS or sum(c.isdigit() for c in value) < IDENTIFIER_DIGITS:
-            continue
-        start = match.start() + match[0].index(value)
-        while k < len(taken) and taken[k][1] <= start:
-            k += 1
-        if k == len(taken) or taken[k][0] >= start + len(value):
-            places.append((start, start + len(value), None))
+    if "@" in text or _DIGIT.search(text):
+        places += [(start, end, None) for start, end in _identifiers(text, sorted((start, end) for start, _, end in base))
+                   if end - start <= (ADDRESS_CHARS if "@" in text[start:end] else IDENTIFIER_CHARS)]
     out = []
     for start, end, kind in places:
         words = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-CONTEXT_WORDS:]

@@ -230,6 +230,20 @@ def test_patterns_find_further_identifiers(spark):
     assert texts[0] == "Please call me: [PHONE] soon" and texts[50].endswith("[PHONE].") and texts[52] is None
 
 
+def test_patterns_find_whole_identifiers(spark):
+    # Invented numbers and addresses: the first ones have a standard form, the later ones have none.
+    known = [(k, f"Please call me: +1 (555) 010-{1000 + k} soon") for k in range(40)]
+    known += [(100 + k, f"Please write to: user{k}@example.org soon") for k in range(40)]
+    known += [(200 + k, f"Charge my card: {4111111111111111 + 10_000_000 * k} soon") for k in range(400)]
+    free = [("call me:", "(482) 555-7163", "PHONE"), ("call me:", "482 555 7163", "PHONE"), ("write to:", "anna.berg@localhost", "EMAIL"),
+            ("my card:", "4111 1111 1111 1112", "CARD")]
+    known = [d for d in known if d[0] < 200 or personal.find_by_form(d[1])]
+    docs = spark.createDataFrame([*known, *((900 + k, f"Please {words} {value}. 12 more") for k, (words, value, _) in enumerate(free))],
+                                 "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal.redact(docs).where("doc_id >= 900").collect()}
+    assert texts == {900 + k: f"Please {words} [{kind}]. 12 more" for k, (words, _, kind) in enumerate(free)}
+
+
 def test_fingerprints_follow_shared_text(spark):
     rng = random.Random(8)
     a, b = words(rng, 400), words(rng, 400)
