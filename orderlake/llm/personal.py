@@ -21,7 +21,7 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 # A pattern is trusted if at least this share of what it introduces is of one kind ...
 CONFIDENT = 0.8
-# ... and it has introduced that many different instances.
+# ... and the summed belief in its different instances is that high.
 SUPPORT = 8
 CONTEXT_WORDS, CONTEXT_CHARS = 2, 80
 IDENTIFIER_DIGITS, IDENTIFIER_CHARS = 6, 40
@@ -164,20 +164,20 @@ def trusted_patterns(introduced: DataFrame) -> DataFrame:
     ``introduced`` has ``pattern, instance, kind``, kind null where the form tells none. A
     pattern's score for a kind is the summed belief in its instances over their number
     plus one; an instance of no standard form is believed as far as its best pattern. The
-    two are computed in turn, ``ROUNDS`` times.
+    two are computed in turn, ``ROUNDS`` times, so that instances found by one pattern
+    can make another one trusted.
     """
     edges = saved(introduced.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     seeds = edges.where("kind is not null").select("pattern", "instance", "kind", F.lit(1.0).alias("belief"))
     beliefs, scores = seeds, None
     for _ in range(ROUNDS):
-        scores = (beliefs.groupBy("pattern", "kind").agg(F.sum("belief").alias("held"), F.sum(
-            (F.col("belief") == 1).cast("int")).alias("seeds")).join(sizes, "pattern")
-            .select("pattern", "kind", "seeds", (F.col("held") / (F.col("size") + 1)).alias("score")))
+        scores = (beliefs.groupBy("pattern", "kind").agg(F.sum("belief").alias("held")).join(sizes, "pattern")
+            .select("pattern", "kind", "held", (F.col("held") / (F.col("size") + 1)).alias("score")))
         open_edges = edges.where("kind is null").select("pattern", "instance")
         best = open_edges.join(scores, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("belief"))
         beliefs = seeds.unionByName(open_edges.join(best, "instance").where("belief < 1"))
-    return scores.where((F.col("score") >= CONFIDENT) & (F.col("seeds") >= SUPPORT)).select("pattern", "kind")
+    return scores.where((F.col("score") >= CONFIDENT) & (F.col("held") >= SUPPORT)).select("pattern", "kind")
 
 
 def find(docs: DataFrame) -> DataFrame:

@@ -244,6 +244,15 @@ def test_patterns_find_whole_identifiers(spark):
     assert texts == {900 + k: f"Please {words} [{kind}]. 12 more" for k, (words, _, kind) in enumerate(free)}
 
 
+def test_found_identifiers_make_new_patterns(spark):
+    # Invented numbers: those of no standard form also follow other words, which then introduce one more.
+    known = [f"Please call me: +1 (555) 010-{1000 + k} soon" for k in range(100)]
+    odd = [f"555-010-{7000 + k}" for k in range(20)]
+    texts = [*known, *(f"Please call me: {x} soon" for x in odd), *(f"My desk line {x} is free" for x in odd), "My desk line 555-010-9999 is free"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert personal.redact(docs).where("doc_id = 140").first().text == "My desk line [PHONE] is free"
+
+
 def test_fingerprints_follow_shared_text(spark):
     rng = random.Random(8)
     a, b = words(rng, 400), words(rng, 400)
