@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, licenses, passages, personal, repeats, sharding, simhash
+from orderlake.llm import bpe, language, licenses, passages, personal, repeats, sharding, simhash, vectors
 
 SHARDS = 16
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +82,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, by form and by context."""
     found = personal.find(table(spark, data_dir, "documents"))
     return found.drop("text_key").withColumn("spans", personal.spelled("spans"))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a 16-byte code, with the error per vector and per label."""
+    books, coded = vectors.compress(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return vectors.with_label_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vectors.digest(books)).alias("codebooks_sha256"))
