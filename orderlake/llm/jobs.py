@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables, one function per job.
 
-``data_dir`` holds ``documents`` (doc_id, text, lang, source) and ``benchmark``
-(item_id, text) as ``<name>.parquet``. Tokenizer files are taken from the folder that
+``data_dir`` holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``labels``
+(doc_id, toxic) and ``embeddings`` (vec_id, embedding, label) as ``<name>.parquet``. Tokenizer files are taken from the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -12,9 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, licenses, passages, personal, repeats, sharding, simhash, vectors
+from orderlake.llm import (
+    bpe,
+    language,
+    licenses,
+    passages,
+    personal,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    vectors,
+)
 
 SHARDS = 16
+TOXIC = 0.7
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
@@ -50,9 +62,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, data_dir, "documents"))
 
 
-def is_held_out() -> Column:
-    """A fifth of the documents, by a checksum of their id, never trains a model."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def is_held_out(shares: int = 5, share: int = 0) -> Column:
+    """One of so many shares of the documents, by a checksum of their id, never trains a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % shares == share, F.lit(False))
 
 
 def language_model(documents: DataFrame) -> language.Model:
@@ -90,3 +102,11 @@ def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.with_label_error(coded).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(vectors.digest(books)).alias("codebooks_sha256"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the documents never trains the model."""
+    documents, held_out = table(spark, data_dir, "documents"), is_held_out(3, 1)
+    model = toxicity.train(documents, table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
