@@ -240,19 +240,19 @@ def _train(table: np.ndarray, words: np.ndarray, starts: np.ndarray, owner: np.n
     mean, spread = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     strongest, step = table[:, :2].sum(1)[words], 0
     odds = np.max([strongest[starts + k] for k in range(WINDOW)], 0)
-    epochs = max(EPOCHS, LEAST_STEPS * BATCH // len(labels))
-    for epoch in range(epochs):
+    passes = max(1, LEAST_STEPS * BATCH // (EPOCHS * len(labels)))
+    for epoch in range(EPOCHS):
         order = np.lexsort((-odds, owner))
         top = order[np.append(True, np.diff(owner[order]) > 0)]
-        rng.shuffle(top)
-        for at in range(0, len(top), BATCH):
-            chosen = top[at:at + BATCH]
+        seen = np.concatenate([rng.permutation(top) for _ in range(passes)])
+        for at in range(0, len(seen), BATCH):
+            chosen = seen[at:at + BATCH]
             grad = gradients(net, table[words[starts[chosen] + np.arange(WINDOW)[:, None]]], labels[owner[chosen]])
             step += 1
             for k, g in grad.items():
                 mean[k] += 0.1 * (g - mean[k])
                 spread[k] += 0.01 * (g * g - spread[k])
-                net[k] -= RATE * (1 - epoch / epochs) * (mean[k] / (1 - 0.9 ** step)) \
+                net[k] -= RATE * (1 - epoch / EPOCHS) * (mean[k] / (1 - 0.9 ** step)) \
                     / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-6)
         odds = verdicts(net, table, words, starts)
     return net
