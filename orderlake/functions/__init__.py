@@ -4,6 +4,7 @@ Spark SQL expressions, so they run inside whole-stage code generation."""
 from orderlake.functions.text import (
     csv_field_count,
     decode_gbk,
+    first_csv_fields,
     replacement_count,
     split_fields,
     strip_white,
@@ -16,6 +17,7 @@ from orderlake.functions.dates import parse_export_date
 __all__ = [
     "csv_field_count",
     "decode_gbk",
+    "first_csv_fields",
     "parse_export_date",
     "replacement_count",
     "row_key",

@@ -66,3 +66,17 @@ def csv_field_count(text: Column | str) -> Column:
     """Number of fields when double quotes group a field that may hold commas."""
     unquoted = F.regexp_replace(_col(text), _QUOTED_FIELD, "$1q")
     return (F.size(F.split(unquoted, ",", -1))).cast("int")
+
+
+# More fields than this in one line stop Spark's CSV parser.
+_MOST_FIELDS = 20_480
+# Damaged quotes can make the pattern see more fields than the parser does.
+_SPARE_FIELDS = 64
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"(?=,|$)|$)|[^,]*+)(?:,|$)'
+
+
+def first_csv_fields(text: Column | str, n: int) -> Column:
+    """A line cut somewhere after its first ``n`` fields if it could have too many to parse."""
+    text = _col(text)
+    cut = F.regexp_extract(text, f"^(?:{_FIELD}){{1,{n + _SPARE_FIELDS}}}", 0)
+    return F.when(F.length(text) >= _MOST_FIELDS, cut).otherwise(text)

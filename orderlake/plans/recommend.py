@@ -68,10 +68,10 @@ def fit(training: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
 
 def _candidates(model: ALSModel, training: DataFrame, n: int) -> DataFrame:
     rated = (training.groupBy("company_id").agg(F.count("*").alias("rated"))
-             .select("company_id", F.ceil(F.log2("rated")).cast("int").alias("power")).checkpoint())
-    powers = sorted(r.power for r in rated.select("power").distinct().collect())
-    groups = [model.recommendForUserSubset(rated.where(F.col("power") == p).select("company_id"), n + 2 ** p)
-              for p in powers]
+             .withColumn("power", F.ceil(F.log2("rated") / 3).cast("int")).checkpoint())
+    most = rated.groupBy("power").agg(F.max("rated").alias("rated")).orderBy("power").collect()
+    groups = [model.recommendForUserSubset(rated.where(F.col("power") == g.power).select("company_id"), n + g.rated)
+              for g in most]
     return reduce(DataFrame.union, groups) if groups else model.recommendForAllUsers(n)
 
 
@@ -82,8 +82,8 @@ def recommend(model: ALSModel, training: DataFrame, company_ids: DataFrame, type
 
     MLlib's blocked top-k returns rated types too, so a company needs ``n`` more
     candidates than it has ratings. Companies are asked for in groups whose
-    rating counts lie between two powers of two: candidates stay within ``n``
-    per company plus twice the ratings, however much the busiest company ordered.
+    rating counts lie between two powers of eight, as each group costs a job: candidates stay
+    within ``n`` per company plus eight times the ratings, however much the busiest company ordered.
     """
     candidates = (_candidates(model, training, n)
                   .select("company_id", F.explode("recommendations").alias("r"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import first_csv_fields
 from orderlake.layouts import (
     COMPLAINT_COLUMNS,
     COMPLAINT_FULL,
@@ -45,7 +46,7 @@ def read_csv_lines(lines: DataFrame, layouts: Sequence[Layout], columns: Sequenc
     parsed = (
         decode_lines(lines.where(in_any & (F.col("line_no") > 1)))
         .where(F.col("text") != "")
-        .withColumn("_csv", F.from_csv(F.col("text"), schema, {"escape": '"'}))
+        .withColumn("_csv", F.from_csv(first_csv_fields("text", width), schema, {"escape": '"'}))
     )
     bound = []
     for name in columns:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.functions import csv_field_count, parse_export_date
-from orderlake.plans import orders, recommend, reports
+from orderlake.plans import customers, orders, recommend, reports
 from orderlake.sources import feedback
 from orderlake.streaming import loads
 
@@ -34,6 +34,26 @@ def test_csv_quotes_and_backslashes(spark):
     assert got == {('a "b", c', "5"), ("co\\", "4")}
 
 
+def test_lines_of_too_many_fields_for_a_parser(spark):
+    # Made-up damage: thousands of fields after, and quoted commas inside, the ones that count.
+    commas, quoted = ",x" * 25_000, '"' + "a," * 25_000 + '"'
+    surveys = line_table(spark, {
+        "survey/narrow/a.csv": ["h,h,h", "co,5,d" + commas, quoted + ",4,d", f'"a ""b"", c",3,d{commas}', '"co"x,2,d' + commas],
+        "survey/full/b.csv": ["h" + ",h" * 16, "co" + ",x" * 13 + ",5,d,e" + commas, "," * 30_000]})
+    got = sorted((r.company or "", r.overall_feeling, r.survey_date)
+                 for r in feedback.read_satisfaction(surveys).collect())
+    assert got == sorted([("co", "5", "d"), (quoted[1:-1], "4", "d"), ('a "b", c', "3", "d"), ('"co"x', "2", "d"),
+                          ("co", "5", "d"), ("", None, None)])
+    complaints = line_table(spark, {"complaint/full/a.csv": ["h", "d" + ",x" * 5 + ",co,s,x,x,云主机,e" + commas]})
+    assert [(r.complaint_date, r.company, r.complaint_product) for r in feedback.read_complaints(complaints).collect()] == [
+        ("d", "co", "云主机")]
+    orders_too = line_table(spark, {"orders/a.csv": ["h", "x,co,H1" + commas]})
+    ledger = line_table(spark, {"ledger/a.csv": ["h", ",".join(["x"] * 16 + ["co", "H1"]) + commas]})
+    counts = customers.company_counts(orders_too, ledger, surveys.where("file_path like '%full%'"), complaints)
+    found = {r.company: tuple(r)[2:] for r in customers.resolve_companies(counts).collect()}
+    assert found == {"co": ("H1", 1, 1, 1, 1, 1)}
+
+
 def test_dates_take_no_line_break(spark):
     rows = spark.createDataFrame([("2022-03-04",), ("2022-03-04\r",), ("20220304\n",)], "d string")
     assert [r[0] for r in rows.select(parse_export_date("d")).collect()] == [dt.date(2022, 3, 4), None, None]
