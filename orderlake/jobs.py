@@ -20,6 +20,7 @@ from orderlake import session as sess
 from orderlake.functions import parse_export_date
 from orderlake.layouts import DETAIL_FAMILY, ORDERS_CURRENT, ORDERS_LEGACY, SUMMARY_FAMILY
 from orderlake.operators import feedback as fb
+from orderlake.operators.quality import ACCEPTED
 from orderlake.operators.upsert import VERSION_COLUMNS, latest_per_key
 from orderlake.plans import (
     customers,
@@ -172,18 +173,22 @@ def undecodable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loads --------------------------------------------------------------------
 
+def _write_load(loaded: DataFrame, path: str, inputs: list[str]) -> DataFrame:
+    """Write a family and the lines it rejects, and return the family. Rejected lines lie beside it,
+    in folders of the same table named for their status."""
+    written = write_table(loaded, path, inputs, "status")
+    return written.where(F.col("status") == ACCEPTED).drop("status", "line")
+
+
 def _load(spark: SparkSession, data_dir: str, layouts, name: str, strict: bool = False) -> DataFrame:
-    """Quarantine the batch's rejected lines, then write the new family table.
+    """Write the new family table and, beside it, the batch's rejected lines.
     Only the order family is written; the store's other families are untouched.
     With ``strict`` a rejected line fails the load instead."""
-    order_files = read(spark, data_dir, "order_files")
-    inputs = _inputs(data_dir, "order_files", "store_cells")
-    if not strict:
-        write_table(orders.rejected_records(order_files, layouts),
-                    sess.new_table_path(spark, name + "_rejects"), inputs)
-    loaded = orders.load_orders(order_files, read(spark, data_dir, "store_cells"), layouts, strict)
-    written = write_table(loaded, sess.new_table_path(spark, name), inputs)
-    return orders.order_family(written)
+    sources = [read(spark, data_dir, n) for n in ("order_files", "store_cells")]
+    inputs, path = _inputs(data_dir, "order_files", "store_cells"), sess.new_table_path(spark, name)
+    if strict:
+        return orders.order_family(write_table(orders.load_orders(*sources, layouts, strict), path, inputs))
+    return orders.order_family(_write_load(orders.load_orders_with_rejects(*sources, layouts), path, inputs))
 
 
 def load_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -210,13 +215,10 @@ def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_ledger(spark: SparkSession, data_dir: str, family: str, name: str) -> DataFrame:
-    """Quarantine the lines the family cannot take, then write the new family table."""
-    ledger_files = read(spark, data_dir, "ledger_files")
-    inputs = _inputs(data_dir, "ledger_files", "store_cells")
-    write_table(ledger.rejected_ledger_lines(ledger_files, family), sess.new_table_path(spark, name + "_rejects"),
-                inputs)
-    loaded = ledger.load_ledger(ledger_files, read(spark, data_dir, "store_cells"), family)
-    written = write_table(loaded, sess.new_table_path(spark, name), inputs)
+    """Write the new family table and, beside it, the lines the family cannot take."""
+    loaded = ledger.load_ledger_with_rejects(read(spark, data_dir, "ledger_files"), read(spark, data_dir, "store_cells"),
+                                             family)
+    written = _write_load(loaded, sess.new_table_path(spark, name), _inputs(data_dir, "ledger_files", "store_cells"))
     return ledger.family_columns(written, family)
 
 
@@ -283,36 +285,35 @@ def distinct_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
         store.order_info(all_orders(spark, data_dir), stored_cells(spark, data_dir)))
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.merged_store(
-        all_orders(spark, data_dir),
-        _ledger_family(spark, data_dir, SUMMARY_FAMILY).select("row_key", "subscription_id", "company_name"),
-        _ledger_family(spark, data_dir, DETAIL_FAMILY).select("row_key", "subscription_id"),
-    )
+def _merged(spark: SparkSession, data_dir: str, columns: dict | None = None) -> DataFrame:
+    stored = spark.conf.get(STORE_SETTING, None)
+    ledger_files = None if stored else read(spark, data_dir, "ledger_files")
+    return store.merged_store(all_orders(spark, data_dir),
+                              ledger.ledger_families(stored_cells(spark, data_dir), ledger_files, columns))
+
+
+# What reconciling the families needs of the ledger.
+_MERGED_COLUMNS = {SUMMARY_FAMILY: ("subscription_id", "company_name"), DETAIL_FAMILY: ("subscription_id",)}
 
 
 def merge_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per key of the loaded store with orders, summary and detail structs."""
-    return store.merged_store(
-        all_orders(spark, data_dir),
-        _ledger_family(spark, data_dir, SUMMARY_FAMILY),
-        _ledger_family(spark, data_dir, DETAIL_FAMILY),
-    )
+    return _merged(spark, data_dir)
 
 
 def ledger_only_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store keys with ledger data but no order line."""
-    return store.ledger_only_keys(_merged(spark, data_dir))
+    return store.ledger_only_keys(_merged(spark, data_dir, _MERGED_COLUMNS))
 
 
 def order_only_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored order lines with no ledger data."""
-    return store.order_only_keys(_merged(spark, data_dir))
+    return store.order_only_keys(_merged(spark, data_dir, _MERGED_COLUMNS))
 
 
 def order_ledger_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose order and ledger company names differ beyond surrounding spaces."""
-    return store.order_ledger_mismatch(_merged(spark, data_dir))
+    return store.order_ledger_mismatch(_merged(spark, data_dir, _MERGED_COLUMNS))
 
 
 def stored_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ to 83 fields loads into the summary family only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ from orderlake.functions import row_key
 from orderlake.layouts import DETAIL_FAMILY, LEDGER_DETAIL, LEDGER_SUMMARY, SUMMARY_FAMILY, Layout
 from orderlake.operators.bind import bind_by_path
 from orderlake.operators.quality import ACCEPTED, EMPTY_KEY, SHORT_ROW, classify
-from orderlake.operators.upsert import VERSION_COLUMNS, upsert_latest
-from orderlake.sources.lines import split_lines
+from orderlake.operators.upsert import VERSION_COLUMNS, upsert_latest, upsert_with_rejects
+from orderlake.sources.lines import path_in, split_lines
 from orderlake.sources.store import family_rows
 
 FAMILY_LAYOUTS = {SUMMARY_FAMILY: LEDGER_SUMMARY, DETAIL_FAMILY: LEDGER_DETAIL}
@@ -43,13 +46,6 @@ def accepted_ledger_lines(ledger_files: DataFrame, family: str) -> DataFrame:
             .select(row_key("subscription_id").alias("row_key"), *layout.columns, *VERSION_COLUMNS))
 
 
-def rejected_ledger_lines(ledger_files: DataFrame, family: str) -> DataFrame:
-    """Lines the family's load cannot take, with the reason (short_row or empty_key)."""
-    layout = FAMILY_LAYOUTS[family]
-    return (_bound(ledger_files, layout).where(F.col("status").isin(SHORT_ROW, EMPTY_KEY))
-            .select("file_path", "line_no", F.col("text").alias("line"), F.col("status").alias("reason")))
-
-
 def ledger_rejected_records(ledger_files: DataFrame) -> DataFrame:
     """Every ledger line a family load cannot take, once per family: the
     summary load needs 45 fields and the detail load 84, and both need a
@@ -73,6 +69,41 @@ def load_ledger(ledger_files: DataFrame, store_cells: DataFrame, family: str) ->
                          "row_key", ("row_key", *layout.columns))
 
 
+def load_ledger_with_rejects(ledger_files: DataFrame, store_cells: DataFrame, family: str) -> DataFrame:
+    """:func:`load_ledger` and the lines the family cannot take, told apart by ``status``, from one scan."""
+    layout = FAMILY_LAYOUTS[family]
+    lines = _bound(ledger_files, layout).withColumn("row_key", row_key("subscription_id"))
+    return upsert_with_rejects(family_rows(store_cells, family), lines, "row_key", ("row_key", *layout.columns))
+
+
+def ledger_families(store_cells: DataFrame, ledger_files: DataFrame | None = None,
+                    columns: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Both families in one row per key, as structs named for them, from one pass over the ledger.
+
+    A struct is NULL where the key has no row in the family. ``columns`` narrows the structs; without
+    ``ledger_files`` the stored families are taken as they are.
+    """
+    wanted = {f: [c for c in layout.columns if columns is None or c in columns[f]] for f, layout in FAMILY_LAYOUTS.items()}
+    kinds = {f: "struct<" + ",".join(f"{c}:string" for c in names) + ">" for f, names in wanted.items()}
+    version = {"delivered_at": "timestamp_ntz", "file_path": "string", "line_no": "int"}
+    parts = [family_rows(store_cells, family).select(
+        "row_key", *(F.lit(None).cast(t).alias(c) for c, t in version.items()),
+        *((F.struct(*wanted[f]) if f == family else F.lit(None).cast(kinds[f])).alias(f) for f in wanted))
+        for family in wanted]
+    if ledger_files is not None:
+        structs, record_id = [], F.get("fields", F.lit(dict(LEDGER_SUMMARY.fields)[LEDGER_SUMMARY.key]))
+        for family, layout in FAMILY_LAYOUTS.items():
+            at = dict(layout.fields)
+            header = F.get("fields", F.lit(at[layout.header_column])).eqNullSafe(layout.header_text)
+            taken = path_in(layout) & (F.size("fields") >= layout.width) & ~header & (record_id != "")
+            structs.append(F.when(taken, F.struct(*(F.get("fields", F.lit(at[c])).alias(c) for c in wanted[family])))
+                           .alias(family))
+        parts.append(split_lines(ledger_files).select(row_key(record_id).alias("row_key"), *VERSION_COLUMNS, *structs)
+                     .where(" or ".join(f"{f} is not null" for f in wanted)))
+    newest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.struct(*VERSION_COLUMNS))).alias(f) for f in wanted]
+    return reduce(DataFrame.union, parts).groupBy("row_key").agg(*newest)
+
+
 def family_columns(loaded: DataFrame, family: str) -> DataFrame:
     return loaded.select("row_key", *FAMILY_LAYOUTS[family].columns)
 

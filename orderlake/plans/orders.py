@@ -25,7 +25,7 @@ from orderlake.layouts import (
 )
 from orderlake.operators.bind import bind_by_path
 from orderlake.operators.quality import ACCEPTED, EMPTY_KEY, SHORT_ROW, classify, drop_header_rows
-from orderlake.operators.upsert import VERSION_COLUMNS, upsert_latest
+from orderlake.operators.upsert import VERSION_COLUMNS, upsert_latest, upsert_with_rejects
 from orderlake.sources.lines import path_in, split_lines
 from orderlake.sources.store import family_rows
 
@@ -129,6 +129,13 @@ def load_orders(order_files: DataFrame, store_cells: DataFrame,
     return upsert_orders(stored_orders(store_cells), accepted_order_lines(order_files, layouts, strict))
 
 
+def load_orders_with_rejects(order_files: DataFrame, store_cells: DataFrame,
+                             layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
+    """:func:`load_orders` and the lines it rejects, told apart by ``status``, from one scan."""
+    lines = order_lines(order_files, layouts).withColumn("row_key", row_key("order_id"))
+    return upsert_with_rejects(stored_orders(store_cells), lines, "row_key", ORDER_TABLE_COLUMNS)
+
+
 def order_family(loaded: DataFrame) -> DataFrame:
     """A loaded order family without its version columns."""
     return loaded.select(*ORDER_TABLE_COLUMNS)

@@ -37,9 +37,14 @@ def distinct_product_types(info: DataFrame) -> DataFrame:
     return info.select("product_type").distinct()
 
 
-def merged_store(orders: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per key with nullable ``orders``, ``summary`` and ``detail`` structs."""
-    return merge_families({"orders": orders, "summary": summary, "detail": detail})
+def merged_store(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per key with nullable ``orders``, ``summary`` and ``detail`` structs.
+
+    ``ledger`` holds both ledger families, see :func:`orderlake.plans.ledger.ledger_families`.
+    """
+    return merge_families({"orders": orders, "ledger": ledger}).select(
+        "row_key", "orders", F.col(f"ledger.{SUMMARY_FAMILY}").alias("summary"),
+        F.col(f"ledger.{DETAIL_FAMILY}").alias("detail"))
 
 
 def ledger_only_keys(merged: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load writes accepted and rejected lines to different folders without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

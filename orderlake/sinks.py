@@ -15,8 +15,8 @@ def _norm(path: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> DataFrame:
-    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
+def write_table(df: DataFrame, path: str, inputs: Iterable[str] = (), *folders: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path``, with folders by the columns ``folders``, and return it read back.
 
     Refuses a path equal to, inside or around one of the inputs: overwriting
     a table that the same plan reads deletes the data before the plan runs.
@@ -27,8 +27,8 @@ def write_table(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> DataFra
         source = _norm(source)
         if target == source or target.startswith(source + "/") or source.startswith(target + "/"):
             raise ValueError(f"refusing to write {path}: it is an input of the same job")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*folders).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def complete_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
