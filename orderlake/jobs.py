@@ -24,6 +24,7 @@ from orderlake.operators.quality import ACCEPTED
 from orderlake.operators.upsert import VERSION_COLUMNS, latest_per_key
 from orderlake.plans import (
     customers,
+    deliveries,
     estimates,
     lasting,
     ledger,
@@ -32,7 +33,11 @@ from orderlake.plans import (
     recommend,
     reports,
     rules,
+    sequences,
+    similar,
     store,
+    subscriptions,
+    timeline,
     views,
 )
 from orderlake.sinks import write_table
@@ -418,6 +423,24 @@ def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger.accepted_ledger_lines(read(spark, data_dir, "ledger_files"), DETAIL_FAMILY))
 
 
+def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscriptions still running after each month of their life."""
+    return subscriptions.subscription_survival(subscription_history(spark, data_dir), read(spark, data_dir, "ledger_files"))
+
+
+def revenue_by_product_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions and revenue with subtotals at each level of the product hierarchy."""
+    return subscriptions.revenue_by_product_level(_ledger_family(spark, data_dir, DETAIL_FAMILY))
+
+
+def revenue_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and high revenues for spans of months; writes the monthly summaries that answer them."""
+    accepted = ledger.accepted_ledger_lines(read(spark, data_dir, "ledger_files"), DETAIL_FAMILY)
+    sketches = write_table(subscriptions.monthly_revenue_sketches(accepted), sess.new_table_path(spark, "revenue_sketches"),
+                           _inputs(data_dir, "ledger_files"))
+    return subscriptions.revenue_quantiles(sketches)
+
+
 def product_type_rules(spark: SparkSession, data_dir: str, min_companies: int = rules.MIN_COMPANIES) -> DataFrame:
     """Product types that companies order together more often than chance explains."""
     pairs = write_table(ratings.non_null_pairs(_pairs(spark, data_dir)), sess.new_table_path(spark, "ordered_pairs"),
@@ -425,8 +448,30 @@ def product_type_rules(spark: SparkSession, data_dir: str, min_companies: int =
     return rules.product_type_rules(pairs, min_companies)
 
 
+def misspelt_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names that differ only by typing errors or damaged characters."""
+    return similar.misspelt_companies(resolve_companies(spark, data_dir))
+
+
+def complaints_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complaint with the order as it stood on the day of the complaint."""
+    return timeline.complaints_at_the_time(clean_complaints(spark, data_dir), _accepted(spark, data_dir))
+
+
+def next_product_types(spark: SparkSession, data_dir: str, one_in: int = sequences.ONE_IN) -> DataFrame:
+    """Which product type companies order after others."""
+    sess.work_dir(spark)
+    return sequences.next_product_types(all_orders(spark, data_dir), one_in)
+
+
 # --- audits and profiles ------------------------------------------------------
 
+def unusual_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an export delivered far more or fewer lines or rejects than usual."""
+    names = ("order_files", "ledger_files", "survey_files", "complaint_files")
+    return deliveries.unusual_days(deliveries.lines_by_day(*(read(spark, data_dir, n) for n in names)))
+
+
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.accepted_order_lines(read(spark, data_dir, "order_files"))
 
@@ -575,6 +620,13 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
                        _inputs(data_dir, *INPUT_TABLES))
 
 
+def similar_product_types(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The most similar other product types of each, by their learned factors."""
+    items = als_factors(spark, data_dir).where("kind = 'product_type'").select("name", "features")
+    return similar.similar_items(items, n).select(
+        F.col("name").alias("product_type"), F.col("other").alias("similar_type"), "similarity", "rank")
+
+
 def recommendation_holdout_eval(spark: SparkSession, data_dir: str, n: int = recommend.TOP_N) -> DataFrame:
     """Hold out each company's orders of its latest order date, train on the
     rest, and measure how many new held-out pairs the top-n recommends."""

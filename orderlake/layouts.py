@@ -33,6 +33,8 @@ class Layout:
 COMPANY_HEADER = "集团名称"
 SUBSCRIPTION_HEADER = "订购ID"
 
+# The order status of a cancelled subscription.
+CANCELLED = "已退订"
 # The complaint product that means "no product".
 NO_PRODUCT = "无"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import row_key
@@ -108,20 +108,24 @@ def family_columns(loaded: DataFrame, family: str) -> DataFrame:
     return loaded.select("row_key", *FAMILY_LAYOUTS[family].columns)
 
 
+LINE_CLASSES = ("under_45", "header", "empty_key", "summary_only", "full")
+
+
+def ledger_line_class() -> Column:
+    """The class of a split ledger line, first match wins: under_45, header, empty_key, summary_only (45-83 fields), full (84+)."""
+    size, record_id = F.size("fields"), F.get("fields", F.lit(0))
+    return (F.when(size < LEDGER_SUMMARY.width, "under_45")
+            .when(record_id == LEDGER_SUMMARY.header_text, "header")
+            .when(record_id == "", "empty_key")
+            .when(size < LEDGER_DETAIL.width, "summary_only")
+            .otherwise("full"))
+
+
 def ledger_load_audit(ledger_files: DataFrame) -> DataFrame:
-    """Per file: lines and the count of each class, first match wins:
-    under_45, header, empty_key, summary_only (45-83 fields), full (84+)."""
-    lines = split_lines(ledger_files).select(
-        "file_path", F.size("fields").alias("n"), F.get(F.col("fields"), 0).alias("id"))
-    cls = (F.when(F.col("n") < LEDGER_SUMMARY.width, "under_45")
-           .when(F.col("id") == LEDGER_SUMMARY.header_text, "header")
-           .when(F.col("id") == "", "empty_key")
-           .when(F.col("n") < LEDGER_DETAIL.width, "summary_only")
-           .otherwise("full"))
-    classes = ("under_45", "header", "empty_key", "summary_only", "full")
-    return (lines.withColumn("_class", cls).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        *[F.count(F.when(F.col("_class") == c, 1)).alias(c) for c in classes]))
+    """Per file: lines and the count of each of :func:`ledger_line_class`."""
+    lines = split_lines(ledger_files).select("file_path", ledger_line_class().alias("_class"))
+    return lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count(F.when(F.col("_class") == c, 1)).alias(c) for c in LINE_CLASSES])
 
 
 def subscription_history(accepted: DataFrame) -> DataFrame:
