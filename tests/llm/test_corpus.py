@@ -182,6 +182,25 @@ def test_passages_in_long_documents(spark):
     assert [r.doc_id for r in passages.keep_clean(docs, table).collect()] == [99]
 
 
+@pytest.mark.parametrize("shortest, longest, number", [(5, 8, 10_000), (9, 40, 2_000), (1, 4, 2_000)])
+def test_every_planted_item_is_found(shortest, longest, number):
+    rng = random.Random(shortest)
+    items = [words(rng, rng.randrange(shortest, longest + 1), 5000).encode() for _ in range(number)]
+    texts = [b"".join(words(rng, rng.randrange(40), 5000).encode() + b" " + item.upper() + b", " for item in items[k:k + 10])
+             for k in range(0, number, 10)]
+    found = passages.PassageIndex(items).search(texts)
+    assert all(k * 10 + j in {item for item, _ in near} for k, near in enumerate(found) for j in range(10))
+
+
+def test_items_in_scripts_without_spaces(spark):
+    # Made-up sentences; the documents have other signs between the letters.
+    items = spark.createDataFrame([(1, "今天天气很好，我们去公园散步吧"), (2, "สวัสดีครับ"), (3, "你好吗"), (4, "short one")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "他说：今天天气很好。我们去公园散步吧！"), (2, "x สวัสดีครับ y"), (3, "啊你好吗"), (4, "A short one."), (5, "你 好")],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in passages.find_passages(docs, items).collect()} == {(k, k) for k in range(1, 5)}
+    assert {r.doc_id for r in passages.keep_clean(docs, items).collect()} == {4, 5}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "x\nReleased under the MIT License.\ny"), (2, "the MIT institute"), (3, None)],
                                  "doc_id long, text string")
