@@ -33,6 +33,7 @@ from orderlake.plans import (
     recommend,
     reports,
     rules,
+    segments,
     sequences,
     similar,
     store,
@@ -411,6 +412,16 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_satisfaction(spark, data_dir), clean_complaints(spark, data_dir))
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by how recently and how much they order, what they pay and how often they complain."""
+    resolved = resolve_companies(spark, data_dir).checkpoint()
+    found = orders.order_family(all_orders(spark, data_dir)).checkpoint()
+    overview = customers.customer_overview(
+        resolved, found, _ledger_family(spark, data_dir, DETAIL_FAMILY), clean_satisfaction(spark, data_dir),
+        clean_complaints(spark, data_dir))
+    return segments.customer_segments(overview, customers.latest_order_dates(resolved, found))
+
+
 def manager_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended product types with the account manager who should offer them."""
     return customers.manager_call_list(recommend_products(spark, data_dir),

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import parse_export_date
 from orderlake.layouts import (
     COMPLAINT_FULL,
     COMPLAINT_NARROW,
@@ -123,6 +124,14 @@ def customer_overview(resolved: DataFrame, orders: DataFrame, detail: DataFrame,
         F.try_divide(sums["score_sum"], sums["scores"]).alias("mean_score"), counts["complaints"]))
 
 
+def latest_order_dates(resolved: DataFrame, orders: DataFrame) -> DataFrame:
+    """``company_code, latest``: the latest readable order date of each customer that has one."""
+    codes = resolved.where("company_code is not null").select("norm", "company_code").distinct()
+    dates = orders.groupBy(company_norm("company").alias("norm")).agg(F.max(parse_export_date("order_date")).alias("latest"))
+    return (dates.where("latest is not null").join(codes, "norm")
+            .groupBy("company_code").agg(F.max("latest").alias("latest")))
+
+
 def manager_contacts(summary: DataFrame) -> DataFrame:
     """``norm, manager_id, manager_name, manager_phone``: the contact on most subscriptions
     of each company, whatever its spelling; the least of equals."""
