@@ -8,8 +8,7 @@ maximisation from labelled documents.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from collections import Counter, deque
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,11 +21,14 @@ UNKNOWN = "und"
 # Labelled documents per language that the model learns from, at most.
 SAMPLE_PER_LANGUAGE = 600
 ROUNDS = 3
-PIECE_LETTERS = 6
-# Longer runs of letters are scored in parts of this length, which keeps probabilities in range.
-RUN_LETTERS = 32
-CACHED = 500_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Longer runs of letters are no words and teach nothing; they are scored all the same.
+WORD_LETTERS = 64
+# Scores of words that a task remembers, over all languages, and letters that it looks at together.
+CACHED = 2_000_000
+LETTERS_AT_ONCE = 300_000
+# A text is in no language if its letters are this many times as unlikely, against the median of
+# labelled texts, as those of the unlikeliest hundredth.
+FAR = 12.0
 
 
 def read_pieces(path: str) -> list[str]:
@@ -36,15 +38,13 @@ def read_pieces(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i).replace("▁", " ").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in found if len(p) <= PIECE_LETTERS and p.strip() and _LETTERS.fullmatch(p.removeprefix(" ")))
+    return sorted(p for p in found if p.removeprefix(" ").isalpha())
 
 
 def letter_runs(word: str) -> list[str]:
     """The runs of letters in a word, in lower case, each after a space."""
-    if len(word) < RUN_LETTERS and word.isalpha():
-        return [f" {word.lower()}"]
-    return [f" {run}"[at:at + RUN_LETTERS] for run in _LETTERS.findall(word.lower())
-            for at in range(0, len(run) + 1, RUN_LETTERS)]
+    word = word.lower()
+    return [f" {run}" for run in ([word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split())]
 
 
 def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -65,6 +65,7 @@ class Pieces:
 
     def __init__(self, pieces: list[str]):
         self.other = len(pieces) + 1
+        self.longest = max(map(len, pieces), default=1)
         sizes, letters = _letters(pieces)
         hashes, found = np.zeros(len(pieces), np.uint64), np.zeros(len(pieces), np.uint64)
         for place, row in enumerate(letters, 1):
@@ -86,100 +87,140 @@ class Pieces:
 
 
 class Lattice:
-    """All segmentations of some letter runs: the piece of each length that ends at each place."""
+    """All segmentations of some letter runs.
+
+    ``steps`` has, for each place, the pieces that end there: their length, the runs that have one, and which it is.
+    """
 
     def __init__(self, runs: list[str], pieces: Pieces):
         # Id 0 is no piece; the last id is any single letter that is no piece itself.
         self.sizes, letters = _letters(runs)
-        self.ids = np.zeros((len(letters) + 1, PIECE_LETTERS, len(runs)), np.int32)
+        self.longest = pieces.longest
+        self.steps: list[list[tuple]] = [[] for _ in range(len(letters) + 1)]
         before = np.zeros_like(letters)
-        for size in range(1, min(PIECE_LETTERS, len(letters)) + 1):
+        for size in range(1, min(pieces.longest, len(letters)) + 1):
             before = _extend(before, letters[size - 1:])
-            self.ids[size:, size - 1] = pieces.find(before, 0 if size > 1 else pieces.other)
+            ids = pieces.find(before, 0 if size > 1 else pieces.other)
+            if size == 1:
+                for place, row in enumerate(ids, 1):
+                    self.steps[place].append((1, slice(None), row))
+            else:
+                places, which = np.nonzero(ids)
+                cuts = np.flatnonzero(np.diff(places, prepend=-1))
+                for at, end in zip(cuts, np.append(cuts, len(places))[1:], strict=True):
+                    own = which[at:end]
+                    self.steps[places[at] + size].append((size, own, ids[places[at], own]))
             before = before[:-1]
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Probability of each run's first letters, by place and run (and language, if
-        ``chances`` has several columns)."""
-        out = np.zeros((len(self.ids), len(self.sizes), *chances.shape[1:]))
+        """Probability of each run's first letters in one language, by place and run."""
+        out = np.zeros((len(self.steps), len(self.sizes)))
         out[0] = 1
-        for end in range(1, len(out)):
-            for size in range(1, min(end, PIECE_LETTERS) + 1):
-                out[end] += out[end - size] * chances[self.ids[end, size - 1]]
+        for place, step in enumerate(self.steps):
+            for size, own, ids in step:
+                out[place, own] += out[place - size, own] * chances[ids]
         return out
 
-    def totals(self, forward: np.ndarray) -> np.ndarray:
-        return forward[self.sizes, np.arange(len(self.sizes))]
+    def log_totals(self, chances: np.ndarray) -> np.ndarray:
+        """Log probability of each whole run in every language (``chances`` has a column for each).
+
+        Only the last places are kept, and raised whenever they get too small to tell apart, so runs may be of any length.
+        """
+        out = np.zeros((len(self.sizes), chances.shape[1]))
+        raised = np.zeros_like(out)
+        recent = deque([np.ones_like(out)], maxlen=self.longest)
+        for place, step in enumerate(self.steps[1:], 1):
+            now = np.zeros_like(out)
+            for size, own, ids in step:
+                now[own] += recent[-size][own] * chances[ids]
+            recent.append(now)
+            if place % 8 == 0:
+                small = (now < 1e-150) & (self.sizes[:, None] > place)
+                if small.any():
+                    for values in recent:
+                        values[small] *= 1e150
+                    raised[small] += 150
+            done = self.sizes == place
+            if done.any():
+                out[done] = np.log(now[done]) - raised[done] * np.log(10)
+        return out
 
     def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one language uses each piece, over all segmentations by their probability."""
         forward = self.forward(chances)
         back = np.zeros_like(forward)
-        back[self.sizes, np.arange(len(self.sizes))] = weights / self.totals(forward)
+        ends = self.sizes, np.arange(len(self.sizes))
+        back[ends] = weights / forward[ends]
         counts = np.zeros(len(chances))
-        for end in range(len(back) - 1, 0, -1):
-            for size in range(1, min(end, PIECE_LETTERS) + 1):
-                ids = self.ids[end, size - 1]
-                through = back[end] * chances[ids]
-                back[end - size] += through
-                counts += np.bincount(ids, through * forward[end - size], len(counts))
+        for place in range(len(back) - 1, 0, -1):
+            for size, own, ids in self.steps[place]:
+                through = back[place, own] * chances[ids]
+                back[place - size, own] += through
+                counts += np.bincount(ids, through * forward[place - size, own], len(counts))
         counts[0] = 0
         return counts
 
 
 class Model:
-    """Piece probabilities per language, and the scoring of whole texts by them."""
+    """Piece probabilities per language, and the scoring of whole texts by them.
+
+    ``least`` is the log probability per letter under which a text is in none of the languages.
+    """
 
-    def __init__(self, languages: list[str], pieces: list[str], chances: np.ndarray):
-        self.languages, self.pieces, self.chances = languages, pieces, chances
+    def __init__(self, languages: list[str], pieces: list[str], chances: np.ndarray, least: float = -np.inf):
+        self.languages, self.pieces, self.chances, self.least = languages, pieces, chances, least
 
     def scorer(self):
-        """A function from texts to (language, score) that remembers frequent words."""
+        """A function from texts to (language, score, log probability per letter) that remembers words."""
         places = Pieces(self.pieces)
         width = len(self.languages)
+        most = CACHED // max(width, 1)
         known: dict[str, int] = {}
-        table = np.zeros((0, width + 1))
-        part_words = max(200, 40_000 // max(width, 1))  # bounds the lattice's memory
+        table = np.zeros((0, width + 1))  # log probabilities and the number of letters
+        at_once = LETTERS_AT_ONCE // max(width, 1)
 
         def learn(words: set[str]) -> None:
             nonlocal table
-            if len(known) + len(words) > CACHED:
+            if len(known) + len(words) > most:
                 known.clear()
                 table = table[:0]
-            ordered, rows = sorted(words, key=len), []
-            for at in range(0, len(ordered), part_words):
-                runs = [letter_runs(w) for w in ordered[at:at + part_words]]
+            ordered, rows, at = sorted(words, key=len), [], 0
+            while at < len(ordered):
+                end = at + 1
+                while end < len(ordered) and len(ordered[end]) * (end - at) < at_once:
+                    end += 1
+                runs = [letter_runs(w) for w in ordered[at:end]]
                 lattice = Lattice([r for own in runs for r in own], places)
                 owner = np.repeat(np.arange(len(runs)), [len(own) for own in runs])
                 sums = np.zeros((len(runs), width + 1))
-                np.add.at(sums[:, :width], owner, np.log(lattice.totals(lattice.forward(self.chances))))
-                np.add.at(sums[:, width], owner, 1)
+                np.add.at(sums, owner, np.column_stack([lattice.log_totals(self.chances), lattice.sizes]))
                 rows.append(sums)
+                at = end
             known.update(zip(ordered, range(len(table), len(table) + len(ordered)), strict=True))
             table = np.concatenate([table, *rows])
 
-        def one(words: list[str]) -> tuple[str, float]:
+        def one(words: list[str]) -> tuple[str, float, float]:
             total = np.zeros(width + 1)
             for at in range(0, len(words), 1 << 15):
                 part = words[at:at + (1 << 15)]
                 if new := set(part).difference(known):
-                    if len(known) + len(new) > CACHED:
+                    if len(known) + len(new) > most:
                         new = set(part)
                     learn(new)
                 total += table[np.fromiter(map(known.__getitem__, part), np.int64, len(part))].sum(axis=0)
             if not total[width] or not width:
-                return UNKNOWN, 0.0
+                return UNKNOWN, 0.0, -np.inf
             odds = np.exp(total[:width] - total[:width].max())
             best = int(odds.argmax())
-            return self.languages[best], float(odds[best] / odds.sum())
+            return self.languages[best], float(odds[best] / odds.sum()), float(total[best] / total[width])
 
-        def score(texts: list) -> list[tuple[str, float]]:
+        def score(texts: list) -> list[tuple[str, float, float]]:
             # One lattice for the new words of many texts is far cheaper than one per text.
-            out: list[tuple[str, float]] = []
+            out: list[tuple[str, float, float]] = []
             for at in range(0, len(texts), 500):
                 own = [(t or "").split() for t in texts[at:at + 500]]
                 new = set().union(*own).difference(known)
-                if 0 < len(new) <= CACHED:
+                if 0 < len(new) <= most:
                     learn(new)
                 out.extend(map(one, own))
             return out
@@ -199,7 +240,7 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
     cuts = (usable.select("lang", F.xxhash64("doc_id").alias("draw")).withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("lang").agg(F.max("draw")).collect())
     last = F.create_map(*(F.lit(x) for cut in cuts for x in cut)) if cuts else F.create_map().cast("map<string,bigint>")
-    chosen = usable.where(F.xxhash64("doc_id") <= F.element_at(last, F.col("lang")))
+    chosen = saved(usable.where(F.xxhash64("doc_id") <= F.element_at(last, F.col("lang"))).select("lang", "text"))
 
     def count():
         def step(rows: dict) -> dict:
@@ -207,10 +248,11 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
             for lang, text in zip(rows["lang"], rows["text"], strict=True):
                 for word, n in Counter(text.split()).items():
                     for run in letter_runs(word):
-                        found[lang, run] += n
+                        if len(run) <= WORD_LETTERS:
+                            found[lang, run] += n
             return {"lang": [k[0] for k in found], "run": [k[1] for k in found], "n": list(found.values())}
         return step
-    runs = saved(map_batches(chosen.select("lang", "text"), count,
+    runs = saved(map_batches(chosen, count,
                              "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")))
     languages = [r.lang for r in runs.select("lang").distinct().orderBy("lang").collect()]
     rows = len(pieces) + 2
@@ -242,7 +284,14 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
         counts[found[:, 0].astype(int), found[:, 1].astype(int)] += found[:, 2]
         counts[0] = 0
         chances = counts / counts.sum(axis=0)
-    return Model(languages, pieces, chances)
+    learned = Model(languages, pieces, chances)
+
+    def likelihoods():
+        score = learned.scorer()
+        return lambda batch: {"each": [each for _, _, each in score(batch["text"])]}
+    median, low = map_batches(chosen, likelihoods, "each double").where("each > double('-inf')") \
+        .agg(F.percentile_approx("each", [0.5, 0.01], 10_000)).first()[0] or (-np.inf, 0.0)
+    return Model(languages, pieces, chances, median - FAR * (median - low) - 1e-9)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
@@ -257,15 +306,20 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
         def step(rows: dict) -> dict:
             found = score(rows["text"])
-            return {"doc_id": rows["doc_id"], "lang_pred": [x for x, _ in found], "score": [s for _, s in found]}
+            return {"doc_id": rows["doc_id"], "lang_pred": [x for x, _, _ in found],
+                    "score": [s for _, s, _ in found]}
         return step
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), make,
                        "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents, unchanged, whose text is in some language: all but the ``und`` ones."""
+    """The documents, unchanged, whose text is in one of the model's languages.
+
+    Texts without a letter go, and those whose letters are far less likely than any labelled text's, such
+    as encoded data.
+    """
     def make():
         score = model.scorer()
-        return lambda texts: [found != UNKNOWN for found, _ in score(texts)]
+        return lambda texts: [found != UNKNOWN and each >= model.least for found, _, each in score(texts)]
     return filter_batches(docs, make)

@@ -155,7 +155,11 @@ def test_language_of_held_out_texts(spark):
     found = {r.doc_id: r for r in language.identify(table, model).collect()}
     assert all(found[k].lang_pred == x and 0 <= found[k].score <= 1 for k, _, x in made if k >= 100)
     assert found[900].lang_pred == found[901].lang_pred == "und"
-    assert {r.doc_id for r in language.keep_identified(table, model).collect()} == set(found) - {900, 901}
+    # Made-up encoded data goes, as do number signs, which are no letters.
+    blob = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3000))
+    odd = spark.createDataFrame([(910, "½ ² ① Ⅷ", "aa"), (911, blob, "aa"), (912, "", "aa")], table.schema)
+    assert {r.doc_id for r in language.keep_identified(table.union(odd), model).collect()} == {k for k, _, _ in made}
+    assert {r.doc_id: r.lang_pred == "und" for r in language.identify(odd, model).collect()} == {910: True, 911: False, 912: True}
 
 
 def test_segmentations_are_summed():
@@ -164,7 +168,10 @@ def test_segmentations_are_summed():
     lattice = language.Lattice([" abc", " b"], language.Pieces(pieces))
     # " a|b|c", " a|bc", " |ab|c", " |a|b|c" and " |a|bc"; the space and "a" alone are unlisted letters.
     first = .1 * .3 * .05 + .1 * .15 + .01 * .2 * .05 + .01 * .01 * .3 * .05 + .01 * .01 * .15
-    assert np.allclose(lattice.totals(lattice.forward(chances)), [first, .01 * .3])
+    assert np.allclose(lattice.log_totals(chances[:, None])[:, 0], np.log([first, .01 * .3]))
+    assert np.allclose(lattice.forward(chances)[[4, 2], [0, 1]], [first, .01 * .3])
+    long = language.Lattice([" " + "b" * 5000, " b"], language.Pieces(pieces)).log_totals(chances[:, None])[:, 0]
+    assert np.allclose(long, [np.log(.01) + 5000 * np.log(.3), np.log(.01 * .3)])
 
 
 def test_passages_in_long_documents(spark):
