@@ -55,6 +55,17 @@ def filter_batches(df: DataFrame, make: Callable[[], Callable[[list], list]], co
     return df.mapInArrow(run, df.schema)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """These column names, each made longer until the table has no such column."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write a table to the cluster's shared checkpoint folder and go on from there.
 

@@ -1,10 +1,11 @@
 """Find personal data: by form, and by the words that usually stand before it.
 
 Mail addresses, IP addresses, payment cards and phone numbers are found by their form.
-Those finds are the seeds of a bootstrap: the two words before each make a pattern,
-and Spark scores patterns and the instances they introduce in turn. A pattern that
-almost always introduces one kind then marks further identifiers after it that
-have no standard form, such as a card number with a digit mistyped.
+Those finds are the seeds of a bootstrap: the word before each and the two words before it
+are patterns, and Spark scores patterns and the instances they introduce in turn. A
+pattern that almost always introduces one kind then marks further identifiers after it
+that have no standard form, such as a card number with a digit mistyped; these support
+new patterns, until no further pattern is found.
 """
 
 from __future__ import annotations
@@ -15,13 +16,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import map_batches, saved
+from orderlake.llm.batches import map_batches, saved, unused_names
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 # A pattern is trusted if at least this share of what it introduces is of one kind ...
 CONFIDENT = 0.8
-# ... and the summed belief in its different instances is that high.
+# ... and it introduces at least so many different ones of that kind.
 SUPPORT = 8
 CONTEXT_WORDS, CONTEXT_CHARS = 2, 80
 IDENTIFIER_DIGITS, IDENTIFIER_CHARS = 6, 40
@@ -130,8 +130,8 @@ def _introduced(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     out = []
     for start, end, kind in places:
         words = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-CONTEXT_WORDS:]
-        if len(words) == CONTEXT_WORDS:
-            out.append({"start": start, "end": end, "kind": kind, "pattern": " ".join(words), "instance": text[start:end]})
+        out += [{"start": start, "end": end, "kind": kind, "pattern": " ".join(words[k:]), "instance": text[start:end]}
+                for k in range(len(words))]
     return out
 
 
@@ -162,22 +162,31 @@ def trusted_patterns(introduced: DataFrame) -> DataFrame:
     """``pattern, kind`` of the patterns that introduce one kind almost always.
 
     ``introduced`` has ``pattern, instance, kind``, kind null where the form tells none. A
-    pattern's score for a kind is the summed belief in its instances over their number
-    plus one; an instance of no standard form is believed as far as its best pattern. The
-    two are computed in turn, ``ROUNDS`` times, so that instances found by one pattern
-    can make another one trusted.
+    pattern's score for a kind is the number of its different instances known to be of that
+    kind over the number of all of them plus one. What a trusted pattern introduces
+    is known from then on, so it can make other patterns trusted. This goes on until a turn
+    adds none; trust is never withdrawn, so it ends.
     """
     edges = saved(introduced.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-    seeds = edges.where("kind is not null").select("pattern", "instance", "kind", F.lit(1.0).alias("belief"))
-    beliefs, scores = seeds, None
-    for _ in range(ROUNDS):
-        scores = (beliefs.groupBy("pattern", "kind").agg(F.sum("belief").alias("held")).join(sizes, "pattern")
-            .select("pattern", "kind", "held", (F.col("held") / (F.col("size") + 1)).alias("score")))
-        open_edges = edges.where("kind is null").select("pattern", "instance")
-        best = open_edges.join(scores, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("belief"))
-        beliefs = seeds.unionByName(open_edges.join(best, "instance").where("belief < 1"))
-    return scores.where((F.col("score") >= CONFIDENT) & (F.col("held") >= SUPPORT)).select("pattern", "kind")
+    # Patterns that introduce too few instances can never be trusted.
+    sizes = saved(edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= SUPPORT))
+    by_form = edges.where("kind is not null").select("pattern", "kind")
+    unknown = edges.where("kind is null").select("pattern", "instance")
+    known, before = by_form, 0
+    while True:
+        held = known.groupBy("pattern", "kind").agg(F.count("*").alias("held"))
+        trusted = saved(held.where(F.col("held") >= SUPPORT).join(sizes, "pattern")
+                        .where(F.col("held") / (F.col("size") + 1) >= CONFIDENT).select("pattern", "kind"))
+        number = trusted.count()
+        if number == before:
+            return trusted
+        before = number
+        found = unknown.join(trusted, "pattern").select("instance", "kind").distinct()
+        known = by_form.unionByName(unknown.join(found, "instance").select("pattern", "kind"))
+
+
+def _number_of(kind: int) -> Column:
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -191,12 +200,14 @@ def find(docs: DataFrame) -> DataFrame:
     """
     scanned = saved(scan(docs))
     seen = scanned.select("doc_id", "text_key", F.explode("introduced").alias("i")).select("doc_id", "text_key", "i.*")
+    # Where two patterns introduce one place as different kinds, the longer one decides.
     added = (seen.where("kind is null").drop("kind").join(trusted_patterns(seen), "pattern")
+             .groupBy("doc_id", "text_key", "start", "end")
+             .agg(F.max_by("kind", F.struct(F.length("pattern"), "kind")).alias("kind"))
              .groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
-             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
+             .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
     same = scanned.doc_id.eqNullSafe(added.own_id) & (scanned.text_key == added.own_key)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [_number_of(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     spans = F.sort_array(F.concat("base", F.coalesce("added", F.array().cast(f"array<{_SPAN}>"))))
     return scanned.join(added, same, "left").select("doc_id", "text_key", *counts, "base_sha256", spans.alias("spans"))
 
@@ -231,14 +242,15 @@ def redact(docs: DataFrame) -> DataFrame:
     All other columns stay; ``n_chars``, if there is one, follows the new text. Documents
     without finds are unchanged, null texts stay null.
     """
+    own_id, key, spans = unused_names(docs, "own_id", "own_key", "own_spans")
     found = (find(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
-             .select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("spans").alias("__spans")))
-    same = docs.doc_id.eqNullSafe(F.col("__id")) & (_text_key() == F.col("__key"))
+             .select(F.col("doc_id").alias(own_id), F.col("text_key").alias(key), F.col("spans").alias(spans)))
+    same = docs["doc_id"].eqNullSafe(F.col(own_id)) & (_text_key() == F.col(key))
     hide = F.pandas_udf(lambda texts, spans: texts.combine(
         spans, lambda t, s: t if t is None or s is None else _redacted(t, list(s))), "string")
     marked = docs.join(found.hint("shuffle_hash"), same, "left")
-    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(hide("text", "__spans"))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(hide("text", spans))
     out = marked.withColumn("text", text)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        out = out.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(*docs.columns)

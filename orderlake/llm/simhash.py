@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import map_batches, saved
+from orderlake.llm.batches import map_batches, saved, unused_names
 from orderlake.llm.components import components
 
 BITS = 64
@@ -196,6 +196,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, most: int = 4)
 
     Rows that share a doc_id stay or go together; rows without one stay.
     """
+    name, = unused_names(docs, "gone_id")
     gone = (near_duplicates(docs, shingle_words, most).where("component_id < doc_id")
-            .select(F.col("doc_id").alias("__gone")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
+            .select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(gone, docs["doc_id"] == gone[name], "left_anti")
