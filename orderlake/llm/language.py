@@ -227,6 +227,11 @@ class Model:
         return score
 
 
+def _lowest_draws(share: float) -> int:
+    """The 64-bit number under which this share of all hashes lies."""
+    return min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+
+
 def train(labelled: DataFrame, pieces: list[str]) -> Model:
     """Learn a model from ``doc_id, text, lang``; rows without text or language are left out.
 
@@ -236,8 +241,13 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
     """
     usable = labelled.where("lang is not null and text is not null")
     order = W.partitionBy("lang").orderBy("draw")
+    drawn = usable.select("lang", F.xxhash64("doc_id").alias("draw"))
+    # Draws are spread evenly, so the lowest share of them holds enough documents and only those are put in order.
+    sizes = drawn.groupBy("lang").count().collect()
+    low = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, _lowest_draws(3 * SAMPLE_PER_LANGUAGE / n)))) \
+        if sizes else F.create_map().cast("map<string,bigint>")
     # The last draw taken, per language; by it the texts are chosen where they are read.
-    cuts = (usable.select("lang", F.xxhash64("doc_id").alias("draw")).withColumn("place", F.row_number().over(order))
+    cuts = (drawn.where(F.col("draw") <= F.element_at(low, F.col("lang"))).withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("lang").agg(F.max("draw")).collect())
     last = F.create_map(*(F.lit(x) for cut in cuts for x in cut)) if cuts else F.create_map().cast("map<string,bigint>")
     chosen = saved(usable.where(F.xxhash64("doc_id") <= F.element_at(last, F.col("lang"))).select("lang", "text"))
