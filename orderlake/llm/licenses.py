@@ -2,12 +2,14 @@
 
 Licenses of one family share most of their words, so a notice counts only where no
 other one explains the same place better. Every run of five words is looked up
-exactly; nothing is sampled.
+exactly; nothing is sampled. A notice of fewer than five words, such as "MIT License", counts
+where it has a line for itself.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ GAP = "<...>"
 WHOLE_BELOW = 10
 # A notice may be spread over this many times its length, and this many words more.
 SPREAD, SPREAD_WORDS = 1.25, 20
+# In lower-case UTF-8: what a word consists of, and what stands between words of one line.
+_WORD, _SIGN = re.compile(rb"[a-z0-9\x80-\xff]+"), rb"[^a-z0-9\x80-\xff\n]"
 
 _DEAL = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
          "documentation files (the \"Software\"), to deal in the Software without restriction")
@@ -115,6 +119,9 @@ def _notices() -> list[tuple[str, str]]:
             name = f"CC-{kind}-{version}"
             out += [(name, f"Creative Commons {full} {version}"), (name, f"under CC {kind} {version}"),
                     (name, f"CC {kind} {version} license")]
+    out += [(name, heading) for name, full in _NAMED for heading in (
+        full if full.lower().endswith("license") else f"{full} License",)]
+    out += [("MIT", "The MIT License"), ("MIT", "The MIT License (MIT)"), ("MIT", "MIT License (MIT)")]
     names = dict.fromkeys(name for name, _ in out if name != "BSD")
     return out + [(name, f"SPDX-License-Identifier: {name}") for name in names]
 
@@ -134,6 +141,18 @@ class NoticeIndex:
         # Most shingles are in no notice; a small table rules those out.
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[keys >> np.uint64(44)] = True
+        self.short: dict[tuple[bytes, ...], int] = {}
+        for k in np.flatnonzero(self.sizes == 0).tolist():
+            if words := tuple(_WORD.findall(notices[k].lower().encode())):
+                self.short.setdefault(words, k)
+        forms = b"|".join((_SIGN + b"++").join(words) for words in self.short)
+        self.line = re.compile(b"^%b*+(?:%b)%b*+$" % (_SIGN, forms, _SIGN), re.MULTILINE) if forms else None
+
+    def _lines(self, text: bytes | None) -> set[int]:
+        """The short notices that have a line for themselves; signs around them, as in a comment, don't count."""
+        if not text or not self.line:
+            return set()
+        return {self.short[tuple(_WORD.findall(m[0]))] for m in self.line.finditer(text.lower())}
 
     def _places(self, notice: int, at: np.ndarray, hashes: np.ndarray):
         """(score, share, places) wherever enough of the notice stands together, or else in the whole text."""
@@ -163,12 +182,13 @@ class NoticeIndex:
         Of those at one place the one with the most shingles found, less those missing, stays:
         among equally long ones the one with the highest share, and a whole text rather than a part of it.
         """
+        short = [(notice, 1.0) for notice in sorted(self._lines(text))]
         hashes = shingle_hashes(text)
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
         first = np.searchsorted(self.keys, hashes[at])
         n = np.searchsorted(self.keys, hashes[at], side="right") - first
         if not n.any():
-            return []
+            return short
         pairs = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
         at, owners = np.repeat(at, n), self.owners[pairs]
         near = [(score, share, -notice, places) for notice in np.unique(owners).tolist()
@@ -178,15 +198,15 @@ class NoticeIndex:
             if 2 * int(taken[places].sum()) <= len(places):
                 taken[places[0]:places[-1] + 1] = True
                 found[-notice] = max(share, found.get(-notice, 0))
-        return sorted(found.items())
+        return sorted([*short, *found.items()])
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id, license, notice, containment`` for every notice that a document contains.
 
     ``notice`` is the notice's place in ``notices``. Where several match the same place, only
-    the best one is returned. Null texts match nothing, nor do notices of fewer than five words;
-    an empty list of notices gives an empty result.
+    the best one is returned. Null texts match nothing; a notice of fewer than five words
+    matches only a whole line. An empty list of notices gives an empty result.
     """
     notices = NOTICES if notices is None else notices
     names = [name for name, _ in notices]

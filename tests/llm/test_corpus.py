@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -44,7 +46,8 @@ def docs(spark, rows):
 
 def test_shards_hold_the_mixture(docs, rows):
     found = sharding.interleave(docs, 4).collect()
-    assert len(found) == len(rows)
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == Counter(
+        (r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in rows)
     sizes = Counter(r.shard for r in found)
     assert set(sizes) == {0, 1, 2, 3} and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(sorted(r.slot for r in found if r.shard == s) == list(range(n)) for s, n in sizes.items())
@@ -70,6 +73,8 @@ def test_simhash_components(docs, rows):
     expected = Counter((d, f, first[g]) for (d, f), g in zip(marks, group, strict=True))
     found = simhash.near_duplicates(docs).collect()
     assert Counter((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in found) == expected
+    kept = simhash.drop_near_duplicates(docs.withColumn("gone_id", F.lit(0))).collect()
+    assert Counter(r.doc_id for r in kept) == Counter(d for (d, _, c), n in expected.items() for _ in range(n) if d is None or d == c)
 
 
 def test_large_blocks_are_divided(spark, monkeypatch):
@@ -215,6 +220,17 @@ def test_license_notices(spark):
     assert licenses.find_licenses(docs, []).count() == 0
 
 
+def test_short_license_lines(spark):
+    texts = {"// SPDX-License-Identifier: MIT\r\nint x;": {"MIT"}, "/* SPDX-License-Identifier: ISC */": {"ISC"}, "a\n# MIT License\n\nb": {"MIT"},
+             "The MIT License (MIT)": {"MIT"}, "SPDX-License-Identifier: MIT-0": {"MIT-0"}, "an MIT license plate": set(), "MITLicense": set(),
+             "x SPDX-License-Identifier: MITX": set(), "": set(), "BSD 3-Clause License\n": {"BSD-3-Clause"}}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {k: set() for k in range(len(texts))}
+    for r in licenses.find_licenses(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_licenses_of_one_family_are_told_apart(spark):
     gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
            "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
@@ -279,6 +295,54 @@ def test_found_identifiers_make_new_patterns(spark):
     assert personal.redact(docs).where("doc_id = 140").first().text == "My desk line [PHONE] is free"
 
 
+def test_labels_introduce_identifiers(spark):
+    # Invented numbers: in a list of fields the word before the label differs each time, and a text may start with the label.
+    known = [(k, f"Name: Ann{k} Phone: +1 (555) 010-{1000 + k} City: Ulm") for k in range(60)]
+    docs = spark.createDataFrame([*known, (90, "Phone: 555-010-7777"), (91, "Name: Bob Phone: 555-010-7778 City: Ulm"),
+                                  (92, "Name: Bob Order: 555-010-7779")], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal.redact(docs).where("doc_id >= 90").collect()}
+    assert texts == {90: "Phone: [PHONE]", 91: "Name: Bob Phone: [PHONE] City: Ulm", 92: "Name: Bob Order: 555-010-7779"}
+
+
+def test_discovery_goes_on_until_nothing_is_new(spark):
+    # Invented numbers: each label shares all but two of its numbers with the one before, and only the first has any of standard form.
+    texts = [f"l0: +1 (555) 010-{1000 + k}" for k in range(100)]
+    texts += [f"l{label}: 555-010-{2000 + 2 * label + k}" for label in range(8) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert personal.find(docs).where("size(spans) = 1").count() == len(texts)
+
+
+def test_finds_are_counted_by_kind(spark):
+    # Invented addresses and numbers, in different orders.
+    mail, ip, card, phone = "ann@example.org", "10.0.0.1", "4111111111111111", "+1 (555) 010-1000"
+    texts = [f"{phone}; {mail}", f"{card}; {card}; {ip}", f"{ip}; {phone}; {phone}; {mail}", None, mail, phone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal.find(docs).collect()}
+    assert found == {k: tuple((text or "").count(x) for x in (mail, ip, card, phone)) for k, text in enumerate(texts)}
+
+
+def test_finds_by_form_equal_the_plain_patterns():
+    # Invented strings of the signs that the forms are made of.
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(text):
+        return re.sub("[^0-9]", "", text)
+    forms = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)]
+    rng, total = random.Random(9), Counter()
+    for _ in range(30_000):
+        text = "".join(rng.choices(["1", "25", "0", "4111111111111111", "+", "+49 ", ".", ".", "@", "-", " ", "a", "é", "(", "\n", "10.0.0.1"],
+                                   k=rng.randrange(25)))
+        expected = sorted((m.start(), kind, m.end()) for kind, (form, holds) in enumerate(forms)
+                          for m in re.finditer(form, text) if holds(m[0]))
+        assert personal.find_by_form(text) == expected, text
+        total.update(kind for _, kind, _ in expected)
+    assert all(total[kind] > 100 for kind in range(4))
+
+
 def test_fingerprints_follow_shared_text(spark):
     rng = random.Random(8)
     a, b = words(rng, 400), words(rng, 400)
