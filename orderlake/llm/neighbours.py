@@ -8,9 +8,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 # Documents are dealt into runs of neighbouring doc_ids of about this many bytes, and
-# into a few for each core where that gives fewer.
+# into this many for each core where that gives fewer, so no core has far more than others.
 RUN_BYTES = 128 << 20
-RUNS_PER_CORE = 4
+RUNS_PER_CORE = 16
 
 
 def _firsts(ids: DataFrame, runs: int) -> list[int]:
