@@ -56,8 +56,9 @@ def complaints_at_the_time(complaints: DataFrame, accepted: DataFrame) -> DataFr
                               _day(parse_export_date("complaint_date")).alias("day"))
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
     days = asked.where("day is not null").select("company_norm", "type_norm", "day").distinct()
+    # Each day becomes LEVELS + 1 rows. Spark's size estimate leaves that out, and it would broadcast far too large a table.
     found = (days.select("*", levels).withColumn("span", F.floor(F.col("day") / F.pow(F.lit(2), F.col("level"))))
-             .join(held, ["company_norm", "type_norm", "level", "span"])
+             .hint("merge").join(held, ["company_norm", "type_norm", "level", "span"])
              .groupBy("company_norm", "type_norm", "day").agg(F.max("line").alias("line")))
     return (asked.join(found, ["company_norm", "type_norm", "day"], "left")
             .select(*complaints.columns, *(F.col(f"line.{c}").alias(c) for c in _ORDER), F.col("line.delivered_at").alias("held_since")))

@@ -63,6 +63,13 @@ def test_a_superseded_line_no_longer_holds(spark):
     assert found.where("company = ' '").first().order_id is None
 
 
+def test_the_spans_of_days_are_never_broadcast(spark, small_dir):
+    found = jobs.complaints_at_the_time(spark, small_dir)
+    found.collect()
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "span#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def _follows(days, pattern):
     last = dt.date.min
     for wanted in pattern:
