@@ -67,16 +67,16 @@ def is_held_out(shares: int = 5, share: int = 0) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % shares == share, F.lit(False))
 
 
-def language_model(documents: DataFrame) -> language.Model:
+def language_model(documents: DataFrame, bounded: bool = True) -> language.Model:
     """The language model learned from the documents that are not held out."""
     pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY))
-    return language.train(documents.where(~is_held_out()).select("doc_id", "text", "lang"), pieces)
+    return language.train(documents.where(~is_held_out()), pieces, bounded)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document from its text."""
     documents = table(spark, data_dir, "documents")
-    found = language.identify(documents, language_model(documents))
+    found = language.identify(documents, language_model(documents, bounded=False))
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 

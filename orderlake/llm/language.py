@@ -3,23 +3,21 @@
 Each language has a probability for every piece. A word's probability is the sum
 over all ways to cut it into pieces, by the forward algorithm, so no single
 segmentation has to be right. The piece probabilities are learned by expectation
-maximisation from labelled documents.
+maximisation from all labelled documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, deque
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import filter_batches, map_batches, saved
 
 UNKNOWN = "und"
-# Labelled documents per language that the model learns from, at most.
-SAMPLE_PER_LANGUAGE = 600
 ROUNDS = 3
 # Longer runs of letters are no words and teach nothing; they are scored all the same.
 WORD_LETTERS = 64
@@ -29,6 +27,7 @@ LETTERS_AT_ONCE = 300_000
 # A text is in no language if its letters are this many times as unlikely, against the median of
 # labelled texts, as those of the unlikeliest hundredth.
 FAR = 12.0
+_ASCII_RUN = re.compile("[a-z]+")
 
 
 def read_pieces(path: str) -> list[str]:
@@ -44,7 +43,10 @@ def read_pieces(path: str) -> list[str]:
 def letter_runs(word: str) -> list[str]:
     """The runs of letters in a word, in lower case, each after a space."""
     word = word.lower()
-    return [f" {run}" for run in ([word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split())]
+    if word.isalpha():
+        return [f" {word}"]
+    runs = _ASCII_RUN.findall(word) if word.isascii() else "".join(c if c.isalpha() else " " for c in word).split()
+    return [f" {run}" for run in runs]
 
 
 def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -112,13 +114,17 @@ class Lattice:
                     self.steps[places[at] + size].append((size, own, ids[places[at], own]))
             before = before[:-1]
 
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Probability of each run's first letters in one language, by place and run."""
+    def forward(self, chances: np.ndarray, raised: np.ndarray | None = None) -> np.ndarray:
+        """Probability of each run's first letters in one language, by place and run.
+
+        ``raised``, if given, has the factors for pieces by their length and run.
+        """
         out = np.zeros((len(self.steps), len(self.sizes)))
         out[0] = 1
         for place, step in enumerate(self.steps):
             for size, own, ids in step:
-                out[place, own] += out[place - size, own] * chances[ids]
+                chance = chances[ids] if raised is None else chances[ids] * raised[size, own]
+                out[place, own] += out[place - size, own] * chance
         return out
 
     def log_totals(self, chances: np.ndarray) -> np.ndarray:
@@ -146,15 +152,23 @@ class Lattice:
         return out
 
     def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often one language uses each piece, over all segmentations by their probability."""
-        forward = self.forward(chances)
+        """How often one language uses each piece, over all segmentations by their probability.
+
+        All segmentations of a run have the same letters, so a factor for each letter changes no share. Where a long
+        run of rare letters would have too small a probability, the factor makes that of each whole run 1.
+        """
+        forward, raised = self.forward(chances), None
         back = np.zeros_like(forward)
         ends = self.sizes, np.arange(len(self.sizes))
+        if forward[ends].min(initial=1) < 1e-200:
+            each = np.exp(-self.log_totals(chances[:, None])[:, 0] / self.sizes)
+            raised = each ** np.arange(self.longest + 1)[:, None]
+            forward = self.forward(chances, raised)
         back[ends] = weights / forward[ends]
         counts = np.zeros(len(chances))
         for place in range(len(back) - 1, 0, -1):
             for size, own, ids in self.steps[place]:
-                through = back[place, own] * chances[ids]
+                through = back[place, own] * (chances[ids] if raised is None else chances[ids] * raised[size, own])
                 back[place - size, own] += through
                 counts += np.bincount(ids, through * forward[place - size, own], len(counts))
         counts[0] = 0
@@ -227,43 +241,32 @@ class Model:
         return score
 
 
-def _lowest_draws(share: float) -> int:
-    """The 64-bit number under which this share of all hashes lies."""
-    return min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+def train(labelled: DataFrame, pieces: list[str], bounded: bool = True) -> Model:
+    """Learn a model from all of ``text, lang``; rows without text or language are left out.
 
-
-def train(labelled: DataFrame, pieces: list[str]) -> Model:
-    """Learn a model from ``doc_id, text, lang``; rows without text or language are left out.
-
-    Takes up to ``SAMPLE_PER_LANGUAGE`` documents of each language, in the order of a
-    hash of their id. Spark counts their words and sums what each round expects; only
-    the piece tables, languages times vocabulary, come to the driver.
+    Spark counts the words of all texts and sums what each round expects; only the piece tables, languages
+    times vocabulary, come to the driver. A ``bounded`` model also knows how unlikely a text's letters may be, for
+    which every text is scored once; :func:`identify` doesn't need that.
     """
-    usable = labelled.where("lang is not null and text is not null")
-    order = W.partitionBy("lang").orderBy("draw")
-    drawn = usable.select("lang", F.xxhash64("doc_id").alias("draw"))
-    # Draws are spread evenly, so the lowest share of them holds enough documents and only those are put in order.
-    sizes = drawn.groupBy("lang").count().collect()
-    low = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, _lowest_draws(3 * SAMPLE_PER_LANGUAGE / n)))) \
-        if sizes else F.create_map().cast("map<string,bigint>")
-    # The last draw taken, per language; by it the texts are chosen where they are read.
-    cuts = (drawn.where(F.col("draw") <= F.element_at(low, F.col("lang"))).withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= SAMPLE_PER_LANGUAGE).groupBy("lang").agg(F.max("draw")).collect())
-    last = F.create_map(*(F.lit(x) for cut in cuts for x in cut)) if cuts else F.create_map().cast("map<string,bigint>")
-    chosen = saved(usable.where(F.xxhash64("doc_id") <= F.element_at(last, F.col("lang"))).select("lang", "text"))
+    usable = labelled.where("lang is not null and text is not null").select("lang", "text")
+    spread = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count():
         def step(rows: dict) -> dict:
-            found: Counter = Counter()
+            words: dict[str, Counter] = {}
             for lang, text in zip(rows["lang"], rows["text"], strict=True):
-                for word, n in Counter(text.split()).items():
+                words.setdefault(lang, Counter()).update(text.split())
+            found: Counter = Counter()
+            for lang, own in words.items():
+                for word, n in own.items():
                     for run in letter_runs(word):
                         if len(run) <= WORD_LETTERS:
                             found[lang, run] += n
             return {"lang": [k[0] for k in found], "run": [k[1] for k in found], "n": list(found.values())}
         return step
-    runs = saved(map_batches(chosen, count,
-                             "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")))
+    # The counts are few bytes but much work, so they stay spread over this many tasks.
+    runs = saved(map_batches(usable, count, "lang string, run string, n long").repartition(spread, "lang", "run")
+                 .groupBy("lang", "run").agg(F.sum("n").alias("n")))
     languages = [r.lang for r in runs.select("lang").distinct().orderBy("lang").collect()]
     rows = len(pieces) + 2
     chances = np.full((rows, len(languages)), 1 / rows)
@@ -277,8 +280,10 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
                 out: dict[str, list] = {"piece": [], "lang": [], "n": []}
                 own, runs, n = (np.array(batch[c], t) for c, t in (("lang", object), ("run", object), ("n", float)))
                 for k, lang in enumerate(languages):
-                    for at in range(0, int((own == lang).sum()), 10_000):
-                        rows = np.flatnonzero(own == lang)[at:at + 10_000]
+                    # Runs of like length together leave little of a lattice empty.
+                    rest = np.array(sorted(np.flatnonzero(own == lang), key=lambda i: len(runs[i])), int)
+                    for at in range(0, len(rest), 1_000):
+                        rows = rest[at:at + 1_000]
                         counts = Lattice(runs[rows].tolist(), places).expected(current[:, k], n[rows])
                         used = np.flatnonzero(counts)
                         out["piece"].extend(used.tolist())
@@ -295,11 +300,13 @@ def train(labelled: DataFrame, pieces: list[str]) -> Model:
         counts[0] = 0
         chances = counts / counts.sum(axis=0)
     learned = Model(languages, pieces, chances)
+    if not bounded:
+        return learned
 
     def likelihoods():
         score = learned.scorer()
         return lambda batch: {"each": [each for _, _, each in score(batch["text"])]}
-    median, low = map_batches(chosen, likelihoods, "each double").where("each > double('-inf')") \
+    median, low = map_batches(usable, likelihoods, "each double").where("each > double('-inf')") \
         .agg(F.percentile_approx("each", [0.5, 0.01], 10_000)).first()[0] or (-np.inf, 0.0)
     return Model(languages, pieces, chances, median - FAR * (median - low) - 1e-9)
 

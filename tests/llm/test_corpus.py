@@ -1,6 +1,7 @@
 """The corpus operators against brute-force versions and round trips, on small invented texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -167,6 +168,21 @@ def test_language_of_held_out_texts(spark):
     assert {r.doc_id: r.lang_pred == "und" for r in language.identify(odd, model).collect()} == {910: True, 911: False, 912: True}
 
 
+def test_language_is_learned_from_every_labelled_text(spark):
+    words = ["".join(w) for w in itertools.product("abcdefghij", repeat=3)]
+    table = spark.createDataFrame([(k, w, "aa") for k, w in enumerate(words)], "doc_id long, text string, lang string")
+    model = language.train(table, [f" {w}" for w in words])
+    chances = np.sort(model.chances[1:len(words) + 1, 0])
+    assert np.allclose(chances, chances[0], rtol=1e-3) and chances[0] > 0.9 / len(words)
+
+
+def test_long_runs_of_rare_letters_are_counted():
+    lattice = language.Lattice([" " + "b" * 64, " b"], language.Pieces([" b", "b"]))
+    with np.errstate(all="raise", under="ignore"):
+        counts = lattice.expected(np.array([0, 1e-12, 1e-12, 1e-13]), np.array([2.0, 3.0]))
+    assert np.allclose(counts, [0, 5, 2 * 63, 0])
+
+
 def test_segmentations_are_summed():
     pieces = [" a", "ab", "b", "bc", "c"]
     chances = np.array([0, .1, .2, .3, .15, .05, .01])
