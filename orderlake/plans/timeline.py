complaints_at_the_time: split only days that complaints ask about

Symptom: The query spilled to disk on large order exports, as tasks sorted ten times more rows than there are order lines.
Evidence: With 8.3 million order lines, 81 million spans of days were sorted and shuffled, most for companies and product types without a complaint; tasks spilled 5,908 MB.
Fix: Order lines first meet the first and last complaint day of their company and product type. Lines outside are dropped, and only the latest line of equal days is split into spans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1107 -> 452 s, shuffle 8.05 -> 1.94 GB, spill 1.81 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 1283 -> 235 MB; at 6 GB of input CPU 6084 -> 1304 s, shuffle 53.56 -> 11.83 GB, spill 14.59 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 70 -> 25 s, peak JVM execution memory of a task 2819 -> 503 MB; with hot keys, at 1 GB of input CPU 1134 -> 381 s, shuffle 8.05 -> 1.94 GB, spill 1.81 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 59 -> 11 s, peak JVM execution memory of a task 1283 -> 235 MB.

@@ -14,6 +14,7 @@ from orderlake.plans.reports import spelling_norm
 LEVELS = 22
 _FIRST_DAY = 1 << 20
 _ORDER = ("order_id", "resource_pool", "order_date")
+_PAIR = ("company_norm", "type_norm")
 
 
 def _day(date: Column) -> Column:
@@ -31,6 +32,43 @@ def _spans(start: str, end: str) -> Column:
     return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), at)))
 
 
+def held_lines(accepted: DataFrame) -> DataFrame:
+    """``company_norm, type_norm, line, day, until``: the last line of each order and day, held until before the order's next one."""
+    version = [F.col(c) for c in VERSION_COLUMNS]
+    keys = [company_norm("company").alias("company_norm"), spelling_norm("product_type").alias("type_norm")]
+    daily = (accepted.groupBy("order_id", _day(F.to_date("delivered_at")).alias("day"))
+             .agg(F.max(F.struct(*version, *keys, "resource_pool", "order_date")).alias("line")))
+    until = F.lead("day", 1, 1 << LEVELS).over(Window.partitionBy("order_id").orderBy("day"))
+    return (daily.withColumn("until", until).where("line.company_norm <> '' and line.type_norm <> ''")
+            .select("line.company_norm", "line.type_norm", F.struct(*(f"line.{c}" for c in VERSION_COLUMNS), "order_id",
+                    "line.resource_pool", "line.order_date").alias("line"), "day", "until"))
+
+
+def with_period(days: DataFrame) -> DataFrame:
+    """Add the period of its company and product type to each ``company_norm, type_norm, day``: ``first`` until before ``end``.
+
+    ``pair`` is a hash of the two. Pairs that share one share their period, which is then longer than needed.
+    """
+    same = Window.partitionBy("pair")
+    return days.withColumn("pair", F.xxhash64(*_PAIR)).select(
+        "*", F.min("day").over(same).alias("first"), (F.max("day").over(same) + 1).alias("end"))
+
+
+def latest_by_span(held: DataFrame, days: DataFrame) -> DataFrame:
+    """The latest of the :func:`held_lines` for each company, product type and span of days.
+
+    ``days`` comes from :func:`with_period`. Only days within the period are split into spans. Lines that don't hold on
+    any of them are dropped before, and of those that hold on the same days only the latest is split.
+    """
+    periods = days.select("pair", "first", "end").distinct()
+    return (held.withColumn("pair", F.xxhash64(*_PAIR)).join(periods.hint("shuffle_hash"), "pair")
+            .where("day < end and until > first")
+            .groupBy(*_PAIR, F.greatest("day", "first").alias("day"), F.least("until", "end").alias("until"))
+            .agg(F.max("line").alias("line"))
+            .select(*_PAIR, "line", F.inline(_spans("day", "until")))
+            .groupBy(*_PAIR, "level", "span").agg(F.max("line").alias("line")))
+
+
 def complaints_at_the_time(complaints: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each complaint with the order of its company and product type as it stood at the end of its day.
 
@@ -41,24 +79,17 @@ def complaints_at_the_time(complaints: DataFrame, accepted: DataFrame) -> DataFr
     holds are split into aligned spans, of each span only the latest line is kept, and a complaint looks up
     the spans that its day lies in.
     """
-    version = [F.col(c) for c in VERSION_COLUMNS]
-    keys = [company_norm("company").alias("company_norm"), spelling_norm("product_type").alias("type_norm")]
-    daily = (accepted.groupBy("order_id", _day(F.to_date("delivered_at")).alias("day"))
-             .agg(F.max(F.struct(*version, *keys, "resource_pool", "order_date")).alias("line")))
-    until = F.lead("day", 1, 1 << LEVELS).over(Window.partitionBy("order_id").orderBy("day"))
-    held = (daily.withColumn("until", until).where("line.company_norm <> '' and line.type_norm <> ''")
-            .select("line.company_norm", "line.type_norm", F.struct(*(f"line.{c}" for c in VERSION_COLUMNS), "order_id",
-                    "line.resource_pool", "line.order_date").alias("line"), F.inline(_spans("day", "until")))
-            .groupBy("company_norm", "type_norm", "level", "span").agg(F.max("line").alias("line")))
-
     asked = complaints.select("*", company_norm("company").alias("company_norm"),
                               spelling_norm("complaint_product").alias("type_norm"),
                               _day(parse_export_date("complaint_date")).alias("day"))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
-    days = asked.where("day is not null").select("company_norm", "type_norm", "day").distinct()
-    # Each day becomes LEVELS + 1 rows. Spark's size estimate leaves that out, and it would broadcast far too large a table.
-    found = (days.select("*", levels).withColumn("span", F.floor(F.col("day") / F.pow(F.lit(2), F.col("level"))))
-             .hint("merge").join(held, ["company_norm", "type_norm", "level", "span"])
-             .groupBy("company_norm", "type_norm", "day").agg(F.max("line").alias("line")))
-    return (asked.join(found, ["company_norm", "type_norm", "day"], "left")
+    days = with_period(asked.where("day is not null").select(*_PAIR, "day").distinct())
+    size = F.pow(F.lit(2), F.col("level"))
+    # Each day becomes a row for every size of span that fits into its period. Spark's size estimate leaves that out, and it
+    # would broadcast far too large a table.
+    found = (days.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"))
+             .where(size <= F.col("end") - F.col("first"))
+             .select(*_PAIR, "day", "level", F.floor(F.col("day") / size).alias("span"))
+             .hint("merge").join(latest_by_span(held_lines(accepted), days), [*_PAIR, "level", "span"])
+             .groupBy(*_PAIR, "day").agg(F.max("line").alias("line")))
+    return (asked.join(found, [*_PAIR, "day"], "left")
             .select(*complaints.columns, *(F.col(f"line.{c}").alias(c) for c in _ORDER), F.col("line.delivered_at").alias("held_since")))

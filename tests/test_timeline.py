@@ -70,6 +70,31 @@ def test_the_spans_of_days_are_never_broadcast(spark, small_dir):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_only_days_between_complaints_are_split(spark):
+    rows = [("acme", "vm", 5, 1 << 22), ("acme", "vm", 7, 12), ("acme", "vm", 20, 1 << 22), ("acme", "disk", 1, 1 << 22)]
+    held = spark.createDataFrame([(*r[:2], (str(r[2]),), *r[2:]) for r in rows],
+                                 "company_norm string, type_norm string, line struct<version string>, day int, until int")
+    days = timeline.with_period(spark.createDataFrame(
+        [("acme", "vm", 8), ("acme", "vm", 9), ("other", "disk", 2)], "company_norm string, type_norm string, day int"))
+    assert [tuple(r) for r in timeline.latest_by_span(held, days).collect()] == [("acme", "vm", 1, 4, ("7",))]
+
+
+def test_complaints_and_lines_with_missing_values(spark):
+    when = dt.datetime(2022, 1, 1)
+    lines = spark.createDataFrame(
+        [("1", "Acme", "VM", "p1", None, when, "f1", 1), ("1", "Acme", "VM", "p1", None, when, "f1", 1),
+         ("2", None, "VM", "p2", "d", when, "f1", 2), ("3", "Acme", None, "p3", "d", when, "f1", 3),
+         ("4", "Acme", "VM", "p4", "d", None, "f2", 1)],
+        "order_id string, company string, product_type string, resource_pool string, order_date string, "
+        "delivered_at timestamp_ntz, file_path string, line_no int")
+    asked = [("Acme", "VM", "2022-01-02")] * 2 + [(None, "VM", "2022-01-02"), ("Acme", None, "2022-01-02"), ("Acme", "VM", None)]
+    schema = "company string, complaint_product string, complaint_date string"
+    found = timeline.complaints_at_the_time(spark.createDataFrame(asked, schema), lines)
+    assert Counter(tuple(r) for r in found.collect()) == Counter(
+        {(*asked[0], "1", "p1", None, when): 2, **{(*a, None, None, None, None): 1 for a in asked[2:]}})
+    assert timeline.complaints_at_the_time(spark.createDataFrame([], schema), lines).isEmpty()
+
+
 def _follows(days, pattern):
     last = dt.date.min
     for wanted in pattern:
