@@ -12,21 +12,32 @@ from orderlake.functions import parse_export_date
 ONE_IN = 20
 
 
+def histories(orders: DataFrame) -> DataFrame:
+    """``sequence``: for each company, the different product types of each of its order dates, in order of date.
+
+    Orders without a company, a type or a readable date don't count.
+    """
+    dated = (orders.withColumn("date", parse_export_date("order_date"))
+             .where("company is not null and product_type is not null and date is not null"))
+    # A task sends each date and type of a company once, straight to where the company's history is put together, so the
+    # groupings that follow move no rows.
+    bought = (dated.groupBy("company").agg(F.collect_set(F.struct("date", "product_type")).alias("bought"))
+              .select("company", F.inline("bought")))
+    days = bought.groupBy("company", "date").agg(F.collect_set("product_type").alias("types"))
+    return (days.groupBy("company").agg(F.sort_array(F.collect_list(F.struct("date", "types"))).alias("days"))
+            .select(F.col("days.types").alias("sequence")))
+
+
 def next_product_types(orders: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """Patterns of two or three product types, each ordered on a later date than the one before.
 
     ``companies`` follow the whole pattern; ``confidence`` is their share of those that follow it up to
-    ``next_type``. ``second_type`` is NULL in patterns of two. Orders without a company, a type or a readable date don't count.
-    A company's orders are first reduced to the different types of each date.
+    ``next_type``. ``second_type`` is NULL in patterns of two. A company's orders are first reduced to its :func:`histories`.
     """
-    dated = (orders.withColumn("date", parse_export_date("order_date"))
-             .where("company is not null and product_type is not null and date is not null"))
-    days = dated.groupBy("company", "date").agg(F.collect_set("product_type").alias("types"))
-    histories = (days.groupBy("company").agg(F.sort_array(F.collect_list(F.struct("date", "types"))).alias("days"))
-                 .select(F.col("days.types").alias("sequence"))).checkpoint()
-    companies = histories.count()
+    found = histories(orders).checkpoint()
+    companies = found.count()
     # A little under the wanted share, as a rounded product could exclude a pattern that just reaches it.
-    mined = PrefixSpan(minSupport=(1 - 1e-9) / one_in, maxPatternLength=3).findFrequentSequentialPatterns(histories)
+    mined = PrefixSpan(minSupport=(1 - 1e-9) / one_in, maxPatternLength=3).findFrequentSequentialPatterns(found)
     single = (mined.where(~F.exists("sequence", lambda types: F.size(types) > 1)).where(F.col("freq") * one_in >= companies)
               .select(F.flatten("sequence").alias("types"), F.col("freq").alias("companies"))).checkpoint()
     before = single.select(F.col("types").alias("begun"), F.col("companies").alias("began"))

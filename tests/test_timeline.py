@@ -125,3 +125,13 @@ def test_a_pattern_of_exactly_the_wanted_share_counts(spark):
     found = {tuple(r) for r in sequences.next_product_types(orders).collect()}
     assert found == {("A", None, "B", 3, 3 / 60), ("A", None, "A", 57, 57 / 60)}
     assert sequences.next_product_types(orders.limit(0)).isEmpty()
+
+
+def test_a_history_moves_its_orders_once(spark):
+    # Made-up orders: repeated, several types on one date, and some that don't count.
+    rows = [("a", "VM", "2022-01-02"), ("a", "VM", "20220102"), ("a", "Disk", "2022/1/2"), ("a", "VM", "2022-01-01"),
+            ("b", "", "2022-01-01"), ("", "VM", "2022-01-01"), (None, "VM", "2022-01-01"), ("c", None, "2022-01-01"), ("d", "VM", None)]
+    orders = spark.createDataFrame(rows, "company string, product_type string, order_date string")
+    found = sequences.histories(orders)
+    assert sorted([sorted(types) for types in r.sequence] for r in found.collect()) == [[[""]], [["VM"]], [["VM"], ["Disk", "VM"]]]
+    assert sequences.histories(orders)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
