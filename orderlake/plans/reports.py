order_change_log: shuffle the order lines once

Symptom: The query shuffled far more than it read: 286 MB for 0.03 GB of tables.
Evidence: Every line was moved by order ID and file, and again three times inside a summary of these runs. Most orders have one line in a file, so the summary was as large as the lines.
Fix: Only an order ID with more than 100,000 lines is still windowed in runs of one file. All others are windowed whole, after one shuffle by order ID. The list of long order IDs is broadcast; it has at most one entry per 100,000 lines.
Effect: at 1 GB of input CPU 539 -> 290 s, shuffle 2.95 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.67 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 1654 -> 1011 s, shuffle 18.21 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.04 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 452 -> 299 s, shuffle 2.95 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -14,6 +14,7 @@ from orderlake.functions import csv_field_count, parse_export_date, strip_white,
 from orderlake.layouts import ORDER_COLUMNS
 from orderlake.operators.feedback import VALID_SCORES
 from orderlake.operators.quality import ACCEPTED, EMPTY_KEY, HEADER, SHORT_ROW
+from orderlake.operators.upsert import VERSION_COLUMNS
 from orderlake.sources.lines import split_lines
 
 # Order lines reach their order date at most this many days before delivery
@@ -69,9 +70,8 @@ def duplicate_order_deliveries(accepted: DataFrame) -> DataFrame:
     )
 
 
-# order_change_log orders the lines of one order ID in runs: consecutive lines
-# of one file, at most this many. Lines are windowed within a run, so an order
-# ID delivered millions of times is spread over many tasks.
+# order_change_log windows an order ID with more lines than this in runs: consecutive lines of one file, at most this
+# many. So an order ID delivered millions of times is spread over many tasks.
 RUN_LINES = 100_000
 
 
@@ -82,31 +82,33 @@ def order_change_log(accepted: DataFrame, run_lines: int = RUN_LINES) -> DataFra
     Delivery order is (delivered_at, file_path, line_no), so a run of one
     file's lines is contiguous in it. Each run is windowed on its own; a
     table of one row per run (its size and last line) is ordered per order ID
-    to give each run its offset and the line before it.
+    to give each run its offset and the line before it. Only order IDs with
+    more than ``run_lines`` lines need runs; all others are windowed whole.
     """
-    run_key = ["order_id", "delivered_at", "file_path", "_run"]
-    lines = accepted.withColumn("_run", F.floor((F.col("line_no") - 1) / run_lines))
-    in_run = Window.partitionBy(*run_key).orderBy("line_no")
+    # Each of these has over run_lines lines, so even a huge export has few of them to broadcast.
+    long = F.broadcast(accepted.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
+                       .where(F.col("_lines") > run_lines).select(F.col("order_id").alias("_long")))
+    is_long = F.col("order_id") == F.col("_long")
+    run = F.struct("delivered_at", "file_path", F.floor((F.col("line_no") - 1) / run_lines).alias("part"))
+    lines = accepted.join(long, is_long, "left").withColumn("_run", F.when(F.col("_long").isNotNull(), run))
+    in_run = Window.partitionBy("order_id", "_run").orderBy(*VERSION_COLUMNS)
     local = lines.select(
-        *run_key, *ORDER_COLUMNS,
+        "_run", *VERSION_COLUMNS, *ORDER_COLUMNS,
         F.row_number().over(in_run).alias("_pos"),
         *[F.lag(c).over(in_run).alias(f"_prev_{c}") for c in ORDER_COLUMNS],
     )
-    # One row per run, aggregated partially before its shuffle, so the lines
-    # themselves are shuffled only once (for ``local``).
-    run_order = Window.partitionBy("order_id").orderBy("delivered_at", "file_path", "_run")
+    run_order = Window.partitionBy("order_id").orderBy("_run")
     runs = (
-        lines.groupBy(*run_key)
+        accepted.join(long, is_long).groupBy("order_id", run.alias("_run"))
         .agg(F.count(F.lit(1)).alias("_size"), F.max_by(F.struct(*ORDER_COLUMNS), "line_no").alias("_last"))
         .select(
-            *run_key,
-            F.coalesce(F.sum("_size").over(run_order.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_offset"),
+            "order_id", "_run",
+            F.sum("_size").over(run_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
             F.lag("_last").over(run_order).alias("_before"),
         )
     )
-    steps = local.join(runs, run_key).select(
-        "order_id", "delivered_at", (F.col("_offset") + F.col("_pos")).cast("int").alias("seq"),
+    steps = local.join(runs, ["order_id", "_run"], "left").dropna(subset=["order_id", *VERSION_COLUMNS]).select(
+        "order_id", "delivered_at", (F.coalesce("_offset", F.lit(0)) + F.col("_pos")).cast("int").alias("seq"),
         F.array(*[
             F.struct(F.lit(c).alias("field"),
                      F.when(F.col("_pos") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_prev_{c}"))

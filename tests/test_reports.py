@@ -2,9 +2,11 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.functions import decode_gbk
+from orderlake.layouts import ORDER_COLUMNS
 from orderlake.plans import orders, reports
 from tests import brute
 from tests.helpers import line_table, rows_of
@@ -113,3 +115,24 @@ def test_change_log_across_runs(spark):
                                 ("7", 7, "product_type", "t1", "t2", dt.datetime(2022, 1, 1)): 1,
                                 ("7", 10, "product_type", "t2", "t3", dt.datetime(2022, 1, 1)): 1,
                                 ("7", 11, "company", "甲", "乙", dt.datetime(2022, 1, 1, 1)): 1})
+
+
+def test_change_log_of_lines_without_key_or_delivery(spark):
+    # Made-up lines: no order ID, no delivery time, and a line that comes twice.
+    first, second = dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 2)
+    rows = [(None, "a", first, 1), (None, "b", second, 1), ("7", "a", None, 1), ("7", "b", None, 2), ("7", "c", first, 1),
+            ("7", "c", first, 1), ("7", None, second, 1), ("", "a", first, 1), ("", "b", second, 1)]
+    empty = {c: F.lit(None).cast("string") for c in ORDER_COLUMNS if c not in ("order_id", "company")}
+    accepted = (spark.createDataFrame(rows, "order_id string, company string, delivered_at timestamp_ntz, line_no int")
+                .withColumns({**empty, "file_path": F.lit("orders/a.csv")}))
+    for run_lines in (1, 2, 100):
+        assert rows_of(reports.order_change_log(accepted, run_lines)) == Counter({
+            ("7", 3, "company", "b", "c", first): 1, ("7", 5, "company", "c", None, second): 1,
+            ("", 2, "company", "a", "b", second): 1})
+
+
+def test_change_log_moves_lines_once(spark, small_dir):
+    found = jobs.order_change_log(spark, small_dir)
+    assert found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1
