@@ -19,13 +19,11 @@ def histories(orders: DataFrame) -> DataFrame:
     """
     dated = (orders.withColumn("date", parse_export_date("order_date"))
              .where("company is not null and product_type is not null and date is not null"))
-    # A task sends each date and type of a company once, straight to where the company's history is put together, so the
-    # groupings that follow move no rows.
-    bought = (dated.groupBy("company").agg(F.collect_set(F.struct("date", "product_type")).alias("bought"))
-              .select("company", F.inline("bought")))
-    days = bought.groupBy("company", "date").agg(F.collect_set("product_type").alias("types"))
-    return (days.groupBy("company").agg(F.sort_array(F.collect_list(F.struct("date", "types"))).alias("days"))
-            .select(F.col("days.types").alias("sequence")))
+    # A task sends each date and type of a company once, straight to where the company's history is put together.
+    bought = dated.groupBy("company").agg(F.collect_set(F.struct("date", "product_type")).alias("bought"))
+    return bought.select(F.transform(
+        F.array_sort(F.array_distinct("bought.date")),
+        lambda date: F.filter("bought", lambda order: order["date"] == date)["product_type"]).alias("sequence"))
 
 
 def next_product_types(orders: DataFrame, one_in: int = ONE_IN) -> DataFrame:

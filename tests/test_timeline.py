@@ -134,4 +134,5 @@ def test_a_history_moves_its_orders_once(spark):
     orders = spark.createDataFrame(rows, "company string, product_type string, order_date string")
     found = sequences.histories(orders)
     assert sorted([sorted(types) for types in r.sequence] for r in found.collect()) == [[[""]], [["VM"]], [["VM"], ["Disk", "VM"]]]
-    assert sequences.histories(orders)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    plan = sequences.histories(orders)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Aggregate(") == 2
